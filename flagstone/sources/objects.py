@@ -161,10 +161,17 @@ def _set_content_type(fs: pafs.FileSystem, path: str, content_type: str) -> None
             pass
 
 
+def store_key(path: str) -> str:
+    """Location of an object path inside a store root: ``s3://bucket/key`` -> ``bucket/key``."""
+    if path.startswith(SCHEME):
+        path = path[len(SCHEME):]
+    return path.lstrip("/")
+
+
 def content_type_of(store_root: str, path: str) -> str | None:
     """Content type recorded for a stored object, if any."""
     fs, base = filesystem(store_root)
-    target = f"{base}/{path.lstrip('/')}"
+    target = f"{base}/{store_key(path)}"
     if isinstance(fs, pafs.LocalFileSystem):
         try:
             return os.getxattr(target, CONTENT_TYPE_ATTR).decode("utf-8")
@@ -180,7 +187,7 @@ def _put_task(store_root: str):
         for batch in batches:
             sizes = []
             for path, content, ctype in zip(batch["path"], batch["content"], batch["content_type"]):
-                target = f"{base}/{path.lstrip('/')}"
+                target = f"{base}/{store_key(path)}"
                 fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 data = bytes(content)
                 metadata = {"Content-Type": ctype} if isinstance(ctype, str) else None

@@ -152,3 +152,25 @@ def merge_into(table: str, source: DataFrame, keys: Sequence[str]) -> None:
     else:
         data = materialize(merged)
         data.write.mode("overwrite").insertInto(table, overwrite=True)
+
+
+def replace_keys(table: str, keys: DataFrame, rows: DataFrame, key_cols: Sequence[str]) -> None:
+    """Make ``table`` hold exactly ``rows`` for the given keys (null matches null).
+
+    Target rows of the listed keys are dropped, ``rows`` are added, other
+    rows stay; only partitions holding listed keys or new rows are rewritten.
+    """
+    spark = rows.sparkSession
+    target = spark.table(table)
+    partition_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    kept = target.join(keys, _key_match(target, keys, key_cols), "left_anti")
+    if partition_cols:
+        touched = (target.join(keys, _key_match(target, keys, key_cols), "left_semi")
+                   .select(*partition_cols).unionByName(rows.select(*partition_cols)).distinct())
+        kept = kept.join(touched, _key_match(kept, touched, partition_cols), "left_semi")
+    merged = kept.unionByName(rows.select(*target.columns))
+    if partition_cols:
+        replace_partitions(merged, table)
+    else:
+        data = materialize(merged)
+        data.write.mode("overwrite").insertInto(table, overwrite=True)

@@ -240,3 +240,64 @@ def tag_frame(current: DataFrame, results: dict[str, SC.CacheDecisions],
     ordered = sorted(flags, key=lambda f: f.declared_order)
     return out.withColumn("lp_custom_filter_tags",
                           tag_list([(f.flag, F.col(f.flag)) for f in ordered]))
+
+
+def _lookup_universe(spark: SparkSession, data_dir: str, feed, cutoff, flag):
+    config = {f.flag: f for f in FL.load_flags(flag_config(spark, data_dir))}[flag]
+    current = V.current_listings(listing_log(spark, data_dir), cutoff, feed=feed)
+    texts = current.select(TX.feature_text(current, config.relevant_fields).alias("text")).distinct() \
+        .withColumn("_tid", text_id(F.col("text")))
+    entries = cache_entries(data_table(spark, data_dir, "flag_cache"), flag) \
+        .withColumn("_tid", text_id(F.col("text")))
+    universe = (texts.select("_tid", "text", F.lit(True).alias("left"), F.lit(False).alias("right"))
+                .unionByName(entries.select("_tid", "text", F.lit(False).alias("left"),
+                                            F.lit(True).alias("right")))
+                .groupBy("_tid").agg(F.first("text").alias("text"), F.max("left").alias("left"),
+                                     F.max("right").alias("right"))
+                .withColumnRenamed("_tid", "tid"))
+    return config, texts, entries, universe
+
+
+def cache_lookup_approx(spark: SparkSession, data_dir: str, feed: str = DEFAULT_FEED,
+                        cutoff: dt.datetime = DEFAULT_CUTOFF, flag: str = "has_doorman") -> DataFrame:
+    """Like the exact lookup, but candidate entries come from SimHash bands."""
+    from flagstone.operators.text_lsh import approximate_similarity_join
+    config, texts, entries, universe = _lookup_universe(spark, data_dir, feed, cutoff, flag)
+    pairs = approximate_similarity_join(universe, config.similarity_threshold)
+    best = SC.best_stored_entries(texts, entries.drop("text"), pairs)
+    joined = texts.join(best, texts["_tid"] == best["tid"], "left")
+    return joined.select(F.col("text").alias("feature_text"), "entry_id",
+                         F.col("value").alias("feature_value"), "similarity")
+
+
+def similar_text_pairs(spark: SparkSession, data_dir: str, flag: str = "has_doorman") -> DataFrame:
+    """Pairs of distinct feature texts of the whole log similar enough to share an answer."""
+    config = {f.flag: f for f in FL.load_flags(flag_config(spark, data_dir))}[flag]
+    log = listing_log(spark, data_dir)
+    texts = log.select(TX.feature_text(log, config.relevant_fields).alias("text")).distinct() \
+        .withColumn("tid", text_id(F.col("text")))
+    universe = texts.select("tid", "text", F.lit(True).alias("left"), F.lit(True).alias("right"))
+    pairs = similarity_join(universe, config.similarity_threshold)
+    a = texts.select(F.col("tid").alias("a"), F.col("text").alias("text_a"))
+    b = texts.select(F.col("tid").alias("b"), F.col("text").alias("text_b"))
+    return (pairs.join(a, "a").join(b, "b").where(F.col("text_a") < F.col("text_b"))
+            .select("text_a", "text_b", "similarity"))
+
+
+def _similar_pairs_sql() -> str:
+    from flagstone.plans.texts import DOORMAN_TEXT_SQL
+    return f"""
+WITH t AS (SELECT DISTINCT {DOORMAN_TEXT_SQL} AS text FROM listing_versions),
+w AS (SELECT text, word, count(*) AS c FROM (
+        SELECT text, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS word FROM t)
+      GROUP BY 1, 2),
+n AS (SELECT text, sum(c * c) AS n FROM w GROUP BY 1),
+d AS (SELECT a.text AS text_a, b.text AS text_b, sum(a.c * b.c) AS dot
+      FROM w a JOIN w b ON a.word = b.word AND a.text < b.text GROUP BY 1, 2)
+SELECT text_a, text_b, dot / sqrt(na.n * nb.n) AS similarity
+FROM d JOIN n na ON na.text = d.text_a JOIN n nb ON nb.text = d.text_b
+WHERE dot / sqrt(na.n * nb.n) >= 0.95
+"""
+
+
+SIMILAR_TEXT_PAIRS_SQL = _similar_pairs_sql()

@@ -60,6 +60,8 @@ def write_table(df: DataFrame, table: str, path: str | None = None,
     if dtype:
         df = df.withColumns({c: F.col(c).cast(t) for c, t in dtype.items()})
     exists = spark.catalog.tableExists(table)
+    if exists and partition_cols is None:
+        partition_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     if exists and mode in ("append", "overwrite_partitions"):
         table_columns = set(spark.table(table).columns)
         extra = [f for f in df.schema.fields if f.name not in table_columns]

@@ -4,18 +4,25 @@ A word is a maximal run of letters or digits after lower-casing.  Two equal
 texts have similarity 1; otherwise the similarity is the cosine of their
 word-count vectors, 0 when either has no word.
 
-Comparing every pair is quadratic, so candidate pairs come from prefix
-filtering: words are ordered globally from rare to common, and each text
-keeps the shortest prefix of its words whose remaining squared mass is below
-``t^2`` of its total.  Two texts with cosine >= t must share a prefix word
-(the rest of each vector is too light to reach t alone), so joining prefixes
-on the word finds every qualifying pair; each candidate is then scored
-exactly.  Common words such as field names sit at the end of the order and
-almost never enter a prefix.
+Comparing every pair is quadratic, so candidates come from exact filters and
+are then scored exactly:
+
+* Deletion signatures.  The words of x that y lacks carry at most (1 - t^2)
+  of x's squared mass when cos(x, y) >= t, so deleting light words within
+  that budget takes both texts to their common word set.  Texts sharing such
+  a signature are candidates.  Feature texts over a small vocabulary mostly
+  have a single signature (their word set), which makes this filter sharp
+  where rare-word filters are blunt.
+* Prefix tokens, for long texts with many deletion variants: words are
+  ordered globally from rare to common, and each text keeps the shortest
+  prefix whose remaining squared mass is below t^2 of its total.  Two texts
+  with cosine >= t share a prefix word.
 """
 
 from __future__ import annotations
 
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,12 +54,65 @@ def cosine_from_maps(a: Column, b: Column, na: Column, nb: Column) -> Column:
     return dot.cast("double") / F.sqrt((na * nb).cast("double"))
 
 
-def similarity_join(texts: DataFrame, threshold: float) -> DataFrame:
+def deletion_signatures(words: list, masses: list, budget: float, limit: int) -> list | None:
+    """Hashes of the word set with every subset of total mass <= budget removed.
+
+    Returns None when there are more than ``limit`` such subsets.
+    """
+    order = sorted(range(len(words)), key=lambda i: (masses[i], words[i]))
+    removable = [i for i in order if masses[i] <= budget]
+    chosen: list[int] = []
+    found: list[frozenset] = []
+
+    def walk(start: int, spent: float) -> bool:
+        found.append(frozenset(chosen))
+        if len(found) > limit:
+            return False
+        for j in range(start, len(removable)):
+            i = removable[j]
+            if spent + masses[i] > budget:
+                break
+            chosen.append(i)
+            ok = walk(j + 1, spent + masses[i])
+            chosen.pop()
+            if not ok:
+                return False
+        return True
+
+    if not walk(0, 0.0):
+        return None
+    signatures = []
+    for dropped in found:
+        kept = sorted(words[i] for i in range(len(words)) if i not in dropped)
+        signatures.append(xxhash.xxh64_intdigest("\x1f".join(kept)) - (1 << 63))
+    return signatures
+
+
+def _signature_column(words: Column, masses: Column, norm: Column, threshold: float, limit: int) -> Column:
+    slack = (1.0 - threshold * threshold) * (1.0 + 1e-9) + 1e-12
+
+    @F.pandas_udf("array<long>")
+    def signatures(ws: pd.Series, ms: pd.Series, ns: pd.Series) -> pd.Series:
+        return pd.Series([deletion_signatures(list(w), [int(x) for x in m], slack * float(n), limit)
+                          for w, m, n in zip(ws, ms, ns)])
+
+    return signatures(words, masses, norm)
+
+
+def similarity_join(texts: DataFrame, threshold: float, signature_limit: int = 64) -> DataFrame:
     """All pairs (a, b), a != b, with similarity >= threshold.
 
     ``texts`` has distinct ``tid`` with ``text`` and boolean columns ``left``
     and ``right``; pairs go from a left text to a right text (a text can be
     both).  Returns ``a, b, similarity``.
+
+    Candidates come from two exact filters.  If cos(x, y) >= t, the words of
+    x missing from y carry at most (1 - t^2) of x's squared mass (Cauchy-
+    Schwarz), so both texts reach their common word set by deleting light
+    words within that budget: texts sharing a deletion signature are
+    candidates.  Texts with more than ``signature_limit`` deletion variants
+    (long texts) instead use prefix tokens, joined against every text's
+    prefix tokens.
     """
     if not (0.0 < threshold <= 1.0):
         raise ValueError(f"similarity threshold must lie in (0, 1], got {threshold}")
@@ -70,13 +130,29 @@ def similarity_join(texts: DataFrame, threshold: float) -> DataFrame:
     keep = (F.col("_norm") - F.col("_before")).cast("double") >= \
         F.col("_norm").cast("double") * F.lit(threshold * threshold * (1.0 - 1e-9))
     roles = texts.select("tid", "left", "right")
-    prefixes = ranked.where(keep).select("tid", "word").join(roles, "tid")
-    left = prefixes.where("left").select(F.col("tid").alias("a"), "word")
-    right = prefixes.where("right").select(F.col("tid").alias("b"), "word")
-    candidates = left.join(right, "word").where(F.col("a") != F.col("b")).select("a", "b").distinct()
     vectors = counts.groupBy("tid").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("m"),
         F.sum(mass).alias("n"))
+    signed = vectors.select(
+        "tid", _signature_column(F.map_keys("m"), F.transform(F.map_values("m"), lambda c: c * c),
+                                 F.col("n"), threshold, signature_limit).alias("sigs")) \
+        .join(roles, "tid").checkpoint(eager=True)
+    sig_rows = signed.where(F.col("sigs").isNotNull()).select(
+        "tid", "left", "right", F.explode("sigs").alias("sig"))
+    by_signature = (sig_rows.where("left").select(F.col("tid").alias("a"), "sig")
+                    .join(sig_rows.where("right").select(F.col("tid").alias("b"), "sig"), "sig")
+                    .where(F.col("a") != F.col("b")).select("a", "b"))
+    long_texts = signed.where(F.col("sigs").isNull()).select("tid")
+    prefixes = ranked.where(keep).select("tid", "word").join(roles, "tid")
+    long_prefixes = prefixes.join(long_texts, "tid", "left_semi")
+    left_all = prefixes.where("left").select(F.col("tid").alias("a"), "word")
+    right_all = prefixes.where("right").select(F.col("tid").alias("b"), "word")
+    left_long = long_prefixes.where("left").select(F.col("tid").alias("a"), "word")
+    right_long = long_prefixes.where("right").select(F.col("tid").alias("b"), "word")
+    by_prefix = (left_long.join(right_all, "word").select("a", "b")
+                 .unionByName(left_all.join(right_long, "word").select("a", "b"))
+                 .where(F.col("a") != F.col("b")))
+    candidates = by_signature.unionByName(by_prefix).distinct()
     va = vectors.select(F.col("tid").alias("a"), F.col("m").alias("ma"), F.col("n").alias("na"))
     vb = vectors.select(F.col("tid").alias("b"), F.col("m").alias("mb"), F.col("n").alias("nb"))
     scored = candidates.join(va, "a").join(vb, "b").select(

@@ -111,3 +111,19 @@ def test_similarity_join_finds_every_pair(spark):
                 expected[(ids[x], ids[y])] = s
         assert got.keys() == expected.keys()
         assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(st.lists(st.sampled_from(WORDS), min_size=0, max_size=12).map(" ".join),
+                      min_size=2, max_size=30, unique=True),
+       threshold=st.sampled_from([0.6, 0.8, 0.95]), limit=st.sampled_from([1, 4, 64]))
+def test_similarity_join_random(spark, texts, threshold, limit):
+    import itertools
+    df = spark.createDataFrame([(t, i % 2 == 0, i % 3 != 0) for i, t in enumerate(texts)],
+                               "text string, left boolean, right boolean") \
+        .withColumn("tid", text_id(F.col("text")))
+    rows = df.collect()
+    got = {(r.a, r.b) for r in similarity_join(df, threshold, signature_limit=limit).collect()}
+    expected = {(x.tid, y.tid) for x, y in itertools.permutations(rows, 2)
+                if x.left and y.right and SQ.similarity(x.text, y.text) >= threshold}
+    assert got == expected

@@ -99,7 +99,7 @@ def _signature_column(words: Column, masses: Column, norm: Column, threshold: fl
     return signatures(words, masses, norm)
 
 
-def similarity_join(texts: DataFrame, threshold: float, signature_limit: int = 64) -> DataFrame:
+def similarity_join(texts: DataFrame, threshold: float, signature_limit: int = 512) -> DataFrame:
     """All pairs (a, b), a != b, with similarity >= threshold.
 
     ``texts`` has distinct ``tid`` with ``text`` and boolean columns ``left``

@@ -54,7 +54,8 @@ TAG_LISTINGS_KEYWORDS_SQL = _doorman_sql("TIMESTAMP '2024-04-10 00:00:00'",
 
 def collect_tags(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Tag lists over every configured flag (enabled or not) for all feeds' current listings."""
-    configured = [f for f in FL.load_flags(flag_config(spark, data_dir)) if f.configured]
+    configured = [f for f in FL.load_flags(flag_config(spark, data_dir))
+                  if f.relevant_fields is not None and f.prompt_template is not None]
     current = V.current_listings(listing_log(spark, data_dir), cutoff, feed=None)
     decided = keyword_decisions(current, configured)
     return decided.select(V.PROVIDER, V.LISTING_ID,

@@ -314,3 +314,38 @@ WHERE listing_id IS NULL OR lp_listing_id IS NULL OR lp_provider_id IS NULL
    OR lp_listing_status IS NULL OR lp_listing_status NOT IN
     ('ACTIVE', 'CLOSED', 'PENDING', 'WITHDRAWN', 'EXPIRED', 'COMING_SOON')
 """
+
+
+def feed_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and modification day: versions, processing delay and the share delivered late.
+
+    Each version counts once; versions without a processing time count as
+    versions but not in the delay figures.  Delay is processing time minus
+    modification time in hours; ``late_share`` is the share over one day.
+    """
+    log = V.drop_repeated_rows(listing_log(spark, data_dir).select(
+        V.CHANGE_ID, V.PROVIDER, V.MODIFIED, V.PROCESSED))
+    lag = (F.unix_micros(F.col(V.PROCESSED).cast("timestamp"))
+           - F.unix_micros(F.col(V.MODIFIED).cast("timestamp"))) / F.lit(3.6e9)
+    days = log.withColumn("day", F.to_date(V.MODIFIED)).withColumn("lag_hours", lag)
+    return days.groupBy(V.PROVIDER, "day").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count("lag_hours").alias("processed"),
+        F.avg("lag_hours").alias("mean_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+        F.try_divide(F.count_if(F.col("lag_hours") > 24).cast("double"),
+                     F.count("lag_hours").cast("double")).alias("late_share"))
+
+
+FEED_LAG_REPORT_SQL = """
+WITH v AS (SELECT DISTINCT change_id, lp_provider_id, event_modification_timestamp,
+                  lp_processed_timestamp FROM listing_versions),
+l AS (SELECT *, CAST(event_modification_timestamp AS DATE) AS day,
+             (epoch_us(lp_processed_timestamp) - epoch_us(event_modification_timestamp)) / 3.6e9
+             AS lag_hours FROM v)
+SELECT lp_provider_id, day, count(*) AS versions, count(lag_hours) AS processed,
+       avg(lag_hours) AS mean_lag_hours, max(lag_hours) AS max_lag_hours,
+       CASE WHEN count(lag_hours) > 0
+            THEN count(*) FILTER (WHERE lag_hours > 24) / count(lag_hours) END AS late_share
+FROM l GROUP BY 1, 2
+"""

@@ -187,3 +187,31 @@ FROM flag_cache c LEFT JOIN (SELECT * FROM flag_config WHERE relevant_fields IS
   ON c.flag = f.flag
 WHERE f.flag IS NULL OR c.config_version <> f.config_version
 """
+
+
+def cache_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cache entries repeating an earlier entry's flag and text.
+
+    The earliest entry (created_at, then entry_id) of each (flag, text) is
+    kept; every later one is reported with the kept id and whether its answer
+    agrees ('same_answer', safe to drop) or not ('conflicting_answer').
+    """
+    cache = data_table(spark, data_dir, "flag_cache")
+    first = cache.groupBy("flag", "feature_text").agg(
+        F.min_by(F.struct("entry_id", "feature_value"), F.struct("created_at", "entry_id")).alias("_k"))
+    joined = cache.join(first, ["flag", "feature_text"]).where(F.col("entry_id") != F.col("_k.entry_id"))
+    reason = F.when(F.col("feature_value") == F.col("_k.feature_value"), F.lit("same_answer")) \
+        .otherwise(F.lit("conflicting_answer"))
+    return joined.select("entry_id", "flag", F.col("_k.entry_id").alias("kept_entry_id"),
+                         reason.alias("reason"))
+
+
+CACHE_DUPLICATES_SQL = """
+WITH k AS (SELECT flag, feature_text, arg_min(entry_id, (created_at, entry_id)) AS kept,
+                  arg_min(feature_value, (created_at, entry_id)) AS kept_value
+           FROM flag_cache GROUP BY 1, 2)
+SELECT c.entry_id, c.flag, k.kept AS kept_entry_id,
+       CASE WHEN c.feature_value = k.kept_value THEN 'same_answer' ELSE 'conflicting_answer' END AS reason
+FROM flag_cache c JOIN k ON c.flag = k.flag AND c.feature_text = k.feature_text
+WHERE c.entry_id <> k.kept
+"""

@@ -43,6 +43,8 @@ def normalize(value, digits: int = 9):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     try:

@@ -25,6 +25,7 @@ CHECKS = [
     (K.tag_listings_keywords, K.TAG_LISTINGS_KEYWORDS_SQL),
     (S.table_size_report, S.TABLE_SIZE_REPORT_SQL), (S.table_size_totals, S.TABLE_SIZE_TOTALS_SQL),
     (S.files_exist, S.FILES_EXIST_SQL),
+    (L.feed_lag_report, L.FEED_LAG_REPORT_SQL), (X.cache_duplicates, X.CACHE_DUPLICATES_SQL),
 ]
 
 

@@ -104,3 +104,15 @@ def test_embed_text_one_row_per_text(spark, sf001):
     distinct = spark.read.parquet(f"{sf001}/index_points.parquet").select("text").distinct().count()
     assert out.count() == distinct
     assert out.select(F.size("vector").alias("n")).distinct().count() == 1
+
+
+def test_index_coverage(spark, sf001):
+    import uuid
+    from flagstone.plans.listings import current_listings_all_feeds
+    out = S.index_coverage(spark, sf001).collect()
+    current = {r.lp_listing_id for r in current_listings_all_feeds(spark, sf001).collect() if r.lp_listing_id}
+    points = {r.point_id: r.lp_listing_id for r in spark.read.parquet(f"{sf001}/index_points.parquet").collect()}
+    unindexed = {r.lp_listing_id for r in out if r.kind == "unindexed"}
+    stale = {r.point_id for r in out if r.kind == "stale_point"}
+    assert unindexed == {k for k in current if str(uuid.uuid5(uuid.NAMESPACE_DNS, k)) not in points}
+    assert stale == {p for p, k in points.items() if k not in current}

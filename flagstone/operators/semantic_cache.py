@@ -9,10 +9,12 @@ never join, so similarity is not transitive and the result depends on order.
 
 The parallel plan (for one flag):
 
-1. Group rows by text; each text is decided at its first arrival, since a
-   missed text matches itself afterwards and a hit text stays a hit.
-2. Texts with a stored entry within t are hits; they can never miss.
-3. The other texts, linked when similar, form a graph ordered by first
+1. Group rows by word-count vector (texts equal up to case, order or
+   punctuation share one); each group is decided at its first arrival, since
+   a missed text matches its whole group afterwards and a hit stays a hit.
+   This also keeps groups of identical texts from becoming cliques of pairs.
+2. Groups with a stored entry within t are hits; they can never miss.
+3. The other groups, linked when similar, form a graph ordered by first
    arrival.  The misses are exactly its greedy maximal independent set in
    that order, found in rounds: a text with no undecided earlier neighbour
    is a miss and its neighbours become hits.  Each round is a few joins and
@@ -33,10 +35,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagstone.operators.text_similarity import similarity_join, text_id
+from flagstone.operators.text_similarity import similarity_join, words
 from flagstone.session import checkpoint_dir
 
 Classifier = Callable[[DataFrame], DataFrame]
@@ -61,6 +63,30 @@ def _row_texts(rows: DataFrame) -> DataFrame:
         F.min_by("prompt", "arrival").alias("prompt"))
 
 
+def vector_key(text: Column) -> Column:
+    """Key shared exactly by texts with equal word-count vectors.
+
+    Such texts have similarity 1 with each other and equal similarity to
+    every other text.  A text without words is only similar to itself, so it
+    keeps a key of its own.
+    """
+    w = words(text)
+    return F.when(F.size(w) > 0, F.md5(F.concat(F.lit("v\u0001"), F.array_join(F.array_sort(w), "\u0001")))) \
+        .otherwise(F.md5(F.concat(F.lit("t\u0001"), text)))
+
+
+def row_groups(rows: DataFrame) -> DataFrame:
+    """Rows grouped by word-count vector: key, first arrival, first text and its prompt.
+
+    Within a group only the first-arriving text can miss: later texts of
+    the group find it (or whatever covered it) at the same similarity.
+    """
+    return rows.groupBy("_gid").agg(
+        F.min("arrival").alias("first_arrival"),
+        F.min_by("text", "arrival").alias("text"),
+        F.min_by("prompt", "arrival").alias("prompt"))
+
+
 def best_stored_entries(texts: DataFrame, entries: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per text id, the most similar stored entry: (tid, entry_id, value, created_at, similarity).
 
@@ -124,37 +150,38 @@ def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Clas
     with a boolean ``value``; it only ever sees the misses, one row each.
     """
     checkpoint_dir(rows.sparkSession)
-    rows = rows.withColumn("_tid", text_id(F.col("text")))
-    entries = entries.select("entry_id", "value", "created_at", text_id(F.col("text")).alias("_tid"),
+    rows = rows.withColumn("_gid", vector_key(F.col("text")))
+    entries = entries.select("entry_id", "value", "created_at", vector_key(F.col("text")).alias("_gid"),
                              "text")
-    texts = _row_texts(rows).checkpoint(eager=True)
-    universe = (texts.select("_tid", "text", F.lit(True).alias("left"), F.lit(True).alias("right"))
-                .unionByName(entries.select("_tid", "text", F.lit(False).alias("left"),
+    groups = row_groups(rows).checkpoint(eager=True)
+    universe = (groups.select("_gid", "text", F.lit(True).alias("left"), F.lit(True).alias("right"))
+                .unionByName(entries.select("_gid", "text", F.lit(False).alias("left"),
                                             F.lit(True).alias("right")))
-                .groupBy("_tid").agg(F.first("text").alias("text"), F.max("left").alias("left"),
+                .groupBy("_gid").agg(F.first("text").alias("text"), F.max("left").alias("left"),
                                      F.max("right").alias("right"))
-                .withColumnRenamed("_tid", "tid"))
+                .withColumnRenamed("_gid", "tid"))
     pairs = similarity_join(universe, threshold).checkpoint(eager=True)
-    entries_only = entries.drop("text")
-    stored = best_stored_entries(texts, entries_only, pairs).checkpoint(eager=True)
+    entries_only = entries.drop("text").withColumnRenamed("_gid", "_tid")
+    stored = best_stored_entries(groups.withColumnRenamed("_gid", "_tid"), entries_only, pairs) \
+        .checkpoint(eager=True)
 
-    # Texts without a stored match, linked to similar such texts, earlier to later.
-    open_texts = texts.select(F.col("_tid").alias("tid"), "first_arrival") \
+    # Groups without a stored match, linked to similar such groups, earlier to later.
+    open_groups = groups.select(F.col("_gid").alias("tid"), "first_arrival") \
         .join(stored.select("tid"), "tid", "left_anti")
-    src = open_texts.select(F.col("tid").alias("a"), F.col("first_arrival").alias("_fa"))
-    dst = open_texts.select(F.col("tid").alias("b"), F.col("first_arrival").alias("_fb"))
+    src = open_groups.select(F.col("tid").alias("a"), F.col("first_arrival").alias("_fa"))
+    dst = open_groups.select(F.col("tid").alias("b"), F.col("first_arrival").alias("_fb"))
     edges = (pairs.join(src, "a").join(dst, "b").where(F.col("_fa") < F.col("_fb"))
              .select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    miss_ids, rounds = greedy_misses(open_texts, edges, max_rounds)
+    miss_ids, rounds = greedy_misses(open_groups, edges, max_rounds)
 
-    # Classify each missed text once, with its first row's prompt; keep the answers.
-    to_ask = texts.join(miss_ids.withColumnRenamed("tid", "_tid"), "_tid")
-    answered = classify(to_ask.select("_tid", "text", "first_arrival", "prompt"))
-    misses = answered.select(F.col("_tid").alias("tid"), "text", "first_arrival",
+    # Classify each missed group once, with its first row's prompt; keep the answers.
+    to_ask = groups.join(miss_ids.withColumnRenamed("tid", "_gid"), "_gid")
+    answered = classify(to_ask.select("_gid", "text", "first_arrival", "prompt"))
+    misses = answered.select(F.col("_gid").alias("tid"), "text", "first_arrival",
                              F.col("value").cast("boolean").alias("value")).checkpoint(eager=True)
 
-    # Candidate entries per text, in arrival order: the best stored entry first,
-    # then each similar (or equal) missed text at its arrival.
+    # Candidate entries per group, in arrival order: the best stored entry first,
+    # then each similar (or the same) missed group at its arrival.
     miss_ref = misses.select(F.col("tid").alias("b"), F.col("first_arrival").alias("start"),
                              "value", F.col("tid").alias("entry_ref"))
     similar_misses = pairs.join(miss_ref, "b").select(
@@ -164,28 +191,28 @@ def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Clas
     stored_events = stored.select("tid", F.lit(-1).cast("long").alias("start"), "value",
                                   "similarity", F.col("entry_id").alias("entry_ref"))
     events = stored_events.unionByName(similar_misses).unionByName(own_misses)
-    by_text = Window.partitionBy("tid").orderBy("start")
-    previous_best = F.max("similarity").over(by_text.rowsBetween(Window.unboundedPreceding, -1))
+    by_group = Window.partitionBy("tid").orderBy("start")
+    previous_best = F.max("similarity").over(by_group.rowsBetween(Window.unboundedPreceding, -1))
     records = events.withColumn("_prev", previous_best) \
         .where(F.col("_prev").isNull() | (F.col("similarity") > F.col("_prev")))
-    segments = records.withColumn("end", F.lead("start").over(by_text)).select(
-        F.col("tid").alias("_seg_tid"), "start", "end", F.col("value").alias("_seg_value"),
+    segments = records.withColumn("end", F.lead("start").over(by_group)).select(
+        F.col("tid").alias("_seg_gid"), "start", "end", F.col("value").alias("_seg_value"),
         F.col("similarity").alias("_seg_similarity"), F.col("entry_ref").alias("_seg_ref"))
 
     matched = rows.join(
         segments,
-        (rows["_tid"] == segments["_seg_tid"]) & (segments["start"] < rows["arrival"])
+        (rows["_gid"] == segments["_seg_gid"]) & (segments["start"] < rows["arrival"])
         & (segments["end"].isNull() | (rows["arrival"] <= segments["end"])),
         "left")
-    own = misses.select(F.col("tid").alias("_miss_tid"), F.col("first_arrival").alias("_miss_arrival"),
+    own = misses.select(F.col("tid").alias("_miss_gid"), F.col("first_arrival").alias("_miss_arrival"),
                         F.col("value").alias("_miss_value"))
-    matched = matched.join(own, (matched["_tid"] == own["_miss_tid"])
+    matched = matched.join(own, (matched["_gid"] == own["_miss_gid"])
                            & (matched["arrival"] == own["_miss_arrival"]), "left")
-    is_hit = F.col("_seg_tid").isNotNull()
+    is_hit = F.col("_seg_gid").isNotNull()
     decisions = matched.select(
-        *[F.col(c) for c in rows.columns if c != "_tid"],
+        *[F.col(c) for c in rows.columns if c != "_gid"],
         F.when(is_hit, F.col("_seg_value")).otherwise(F.col("_miss_value")).alias("feature_value"),
         is_hit.alias("is_cache_hit"),
         F.when(is_hit, F.col("_seg_similarity")).otherwise(F.lit(1.0)).alias("similarity_score"),
-        F.when(is_hit, F.col("_seg_ref")).otherwise(F.col("_tid")).alias("entry_ref"))
+        F.when(is_hit, F.col("_seg_ref")).otherwise(F.col("_gid")).alias("entry_ref"))
     return CacheDecisions(decisions=decisions, misses=misses, rounds=rounds)

@@ -179,8 +179,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str, feed: str = DEFAULT_FEED
     """Hits and misses of one run from an empty cache at several thresholds."""
     config = {f.flag: f for f in FL.load_flags(flag_config(spark, data_dir))}[flag]
     current = ranked_current(listing_log(spark, data_dir), feed, cutoff)
-    rows = cache_rows(current, config).withColumn("_tid", text_id(F.col("text")))
-    texts = SC._row_texts(rows).checkpoint(eager=True)
+    rows = cache_rows(current, config).withColumn("_gid", SC.vector_key(F.col("text")))
+    texts = SC.row_groups(rows).withColumnRenamed("_gid", "_tid").checkpoint(eager=True)
     total = rows.count()
     universe = texts.select(F.col("_tid").alias("tid"), "text", F.lit(True).alias("left"),
                             F.lit(True).alias("right"))

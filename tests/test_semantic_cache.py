@@ -127,3 +127,13 @@ def test_similarity_join_random(spark, texts, threshold, limit):
     expected = {(x.tid, y.tid) for x, y in itertools.permutations(rows, 2)
                 if x.left and y.right and SQ.similarity(x.text, y.text) >= threshold}
     assert got == expected
+
+
+def test_case_and_order_variants_share_one_miss(spark):
+    rows = [(1, "a", "Doorman, Gym", "doorman 24/7"), (2, "b", "gym doorman", "x"),
+            (3, "c", "GYM; DOORMAN!", "x"), (4, "d", "gym gym doorman", "x"), (5, "e", "", "x"),
+            (6, "f", "", "x"), (7, "g", "?", "x")]
+    got, expected, missed, result = run_both(spark, rows, [], 0.99)
+    assert_same(got, expected)
+    assert missed == ["Doorman, Gym", "gym gym doorman", "", "?"]
+    assert result.misses.count() == 4

@@ -95,7 +95,7 @@ def best_stored_entries(texts: DataFrame, entries: DataFrame, pairs: DataFrame)
     text).  Equal texts match with similarity 1.  Ties go to the earliest
     created_at, then the smallest entry_id.
     """
-    exact = texts.select("_tid").join(entries, "_tid").select(
+    exact = texts.select("_tid").distinct().join(entries, "_tid").select(
         F.col("_tid").alias("tid"), "entry_id", "value", "created_at", F.lit(1.0).alias("similarity"))
     near = pairs.join(entries.withColumnRenamed("_tid", "b"), "b").select(
         F.col("a").alias("tid"), "entry_id", "value", "created_at", "similarity")
@@ -126,7 +126,7 @@ def greedy_misses(undecided: DataFrame, edges: DataFrame, max_rounds: int = DEFA
         found.append(roots)
         knocked = live.join(roots.select(F.col("tid").alias("src")), "src", "left_semi") \
             .select(F.col("dst").alias("tid"))
-        decided = roots.unionByName(knocked).distinct().checkpoint(eager=True)
+        decided = roots.unionByName(knocked).distinct()
         undecided = undecided.join(decided, "tid", "left_anti").checkpoint(eager=True)
         live = (live.join(decided.select(F.col("tid").alias("src")), "src", "left_anti")
                 .join(decided.select(F.col("tid").alias("dst")), "dst", "left_anti")

@@ -154,19 +154,12 @@ def store_cache_entries(spark: SparkSession, data_dir: str, feed: str = DEFAULT_
 def cache_lookup(spark: SparkSession, data_dir: str, feed: str = DEFAULT_FEED,
                  cutoff: dt.datetime = DEFAULT_CUTOFF, flag: str = "has_doorman") -> DataFrame:
     """Per distinct feature text, the most similar stored entry within the threshold."""
-    config = {f.flag: f for f in FL.load_flags(flag_config(spark, data_dir))}[flag]
-    current = V.current_listings(listing_log(spark, data_dir), cutoff, feed=feed)
-    texts = current.select(TX.feature_text(current, config.relevant_fields).alias("text")).distinct() \
-        .withColumn("_tid", text_id(F.col("text")))
-    entries = cache_entries(data_table(spark, data_dir, "flag_cache"), flag) \
-        .withColumn("_tid", text_id(F.col("text")))
-    universe = (texts.select("_tid", "text", F.lit(True).alias("left"), F.lit(False).alias("right"))
-                .unionByName(entries.select("_tid", "text", F.lit(False).alias("left"),
-                                            F.lit(True).alias("right")))
-                .groupBy("_tid").agg(F.first("text").alias("text"), F.max("left").alias("left"),
-                                     F.max("right").alias("right"))
-                .withColumnRenamed("_tid", "tid"))
+    config, texts, entries, universe = _lookup_universe(spark, data_dir, feed, cutoff, flag)
     pairs = similarity_join(universe, config.similarity_threshold)
+    return _best_per_text(texts, entries, pairs)
+
+
+def _best_per_text(texts: DataFrame, entries: DataFrame, pairs: DataFrame) -> DataFrame:
     best = SC.best_stored_entries(texts, entries.drop("text"), pairs)
     joined = texts.join(best, texts["_tid"] == best["tid"], "left")
     return joined.select(F.col("text").alias("feature_text"), "entry_id",
@@ -243,12 +236,13 @@ def tag_frame(current: DataFrame, results: dict[str, SC.CacheDecisions],
 
 
 def _lookup_universe(spark: SparkSession, data_dir: str, feed, cutoff, flag):
+    """Distinct texts and stored entries keyed by word-count vector, and their union."""
     config = {f.flag: f for f in FL.load_flags(flag_config(spark, data_dir))}[flag]
     current = V.current_listings(listing_log(spark, data_dir), cutoff, feed=feed)
     texts = current.select(TX.feature_text(current, config.relevant_fields).alias("text")).distinct() \
-        .withColumn("_tid", text_id(F.col("text")))
+        .withColumn("_tid", SC.vector_key(F.col("text")))
     entries = cache_entries(data_table(spark, data_dir, "flag_cache"), flag) \
-        .withColumn("_tid", text_id(F.col("text")))
+        .withColumn("_tid", SC.vector_key(F.col("text")))
     universe = (texts.select("_tid", "text", F.lit(True).alias("left"), F.lit(False).alias("right"))
                 .unionByName(entries.select("_tid", "text", F.lit(False).alias("left"),
                                             F.lit(True).alias("right")))
@@ -264,10 +258,7 @@ def cache_lookup_approx(spark: SparkSession, data_dir: str, feed: str = DEFAULT_
     from flagstone.operators.text_lsh import approximate_similarity_join
     config, texts, entries, universe = _lookup_universe(spark, data_dir, feed, cutoff, flag)
     pairs = approximate_similarity_join(universe, config.similarity_threshold)
-    best = SC.best_stored_entries(texts, entries.drop("text"), pairs)
-    joined = texts.join(best, texts["_tid"] == best["tid"], "left")
-    return joined.select(F.col("text").alias("feature_text"), "entry_id",
-                         F.col("value").alias("feature_value"), "similarity")
+    return _best_per_text(texts, entries, pairs)
 
 
 def similar_text_pairs(spark: SparkSession, data_dir: str, flag: str = "has_doorman") -> DataFrame:

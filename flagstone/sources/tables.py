@@ -9,11 +9,13 @@ never rewritten.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flagstone.session import checkpoint_dir
 
@@ -156,23 +158,59 @@ def merge_into(table: str, source: DataFrame, keys: Sequence[str]) -> None:
         data.write.mode("overwrite").insertInto(table, overwrite=True)
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def clear_partitions(spark: SparkSession, table: str, partitions: list[dict]) -> None:
+    """Empty the given (non-null) partitions with a static overwrite that writes no rows."""
+    if not partitions:
+        return
+    partition_names = {c.name for c in spark.catalog.listColumns(table) if c.isPartition}
+    data_fields = [f for f in spark.table(table).schema.fields if f.name not in partition_names]
+    view = f"_empty_{uuid.uuid4().hex}"
+    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(view)
+    select = ", ".join(_quote(f.name) for f in data_fields)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, "static")
+    try:
+        for spec in partitions:
+            if any(v is None for v in spec.values()):
+                raise ValueError("cannot clear a null partition with a static overwrite")
+            where = ", ".join(f"{_quote(k)} = {_sql_literal(v)}" for k, v in spec.items())
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT {select} FROM {view}")
+    finally:
+        spark.conf.set(key, previous)
+        spark.catalog.dropTempView(view)
+
+
 def replace_keys(table: str, keys: DataFrame, rows: DataFrame, key_cols: Sequence[str]) -> None:
     """Make ``table`` hold exactly ``rows`` for the given keys (null matches null).
 
     Target rows of the listed keys are dropped, ``rows`` are added, other
-    rows stay; only partitions holding listed keys or new rows are rewritten.
+    rows stay; only partitions holding listed keys or new rows are rewritten,
+    and a partition left without rows is emptied.
     """
     spark = rows.sparkSession
     target = spark.table(table)
     partition_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     kept = target.join(keys, _key_match(target, keys, key_cols), "left_anti")
-    if partition_cols:
-        touched = (target.join(keys, _key_match(target, keys, key_cols), "left_semi")
-                   .select(*partition_cols).unionByName(rows.select(*partition_cols)).distinct())
-        kept = kept.join(touched, _key_match(kept, touched, partition_cols), "left_semi")
-    merged = kept.unionByName(rows.select(*target.columns))
-    if partition_cols:
-        replace_partitions(merged, table)
-    else:
-        data = materialize(merged)
+    if not partition_cols:
+        data = materialize(kept.unionByName(rows.select(*target.columns)))
         data.write.mode("overwrite").insertInto(table, overwrite=True)
+        return
+    touched = materialize(
+        target.join(keys, _key_match(target, keys, key_cols), "left_semi").select(*partition_cols)
+        .unionByName(rows.select(*partition_cols)).distinct())
+    kept = kept.join(touched, _key_match(kept, touched, partition_cols), "left_semi")
+    merged = materialize(kept.unionByName(rows.select(*target.columns)))
+    # One row per emptied partition: bounded by the table's partition count.
+    emptied = [r.asDict() for r in touched.join(merged.select(*partition_cols).distinct(),
+                                                 partition_cols, "left_anti").collect()]
+    order = spark.table(table).columns
+    with dynamic_partition_overwrite(spark):
+        merged.select(*order).write.insertInto(table, overwrite=True)
+    clear_partitions(spark, table, emptied)

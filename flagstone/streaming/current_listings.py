@@ -22,7 +22,9 @@ from flagstone.operators import versions as V
 from flagstone.sources.listing_log import LISTING_LOG_SCHEMA
 from flagstone.sources.tables import merge_into, replace_keys
 
-BUCKETS = 32
+# Hash buckets of the group and current tables: a micro-batch rewrites the buckets
+# it touches, so more buckets mean smaller rewrites for small batches.
+BUCKETS = 256
 GROUP_KEY = (V.PROVIDER, V.LISTING_KEY, V.LISTING_ID)
 OUTPUT_COLUMNS = (V.PROVIDER, V.LISTING_ID, V.LISTING_KEY, V.STATUS, V.MODIFIED, V.PROCESSED,
                   V.CHANGE_ID)

@@ -60,3 +60,12 @@ def test_replace_partitions_and_merge(spark, tmp_path):
         TB.merge_into(table, source, ["feed", "id"])
         rows = sorted((r.id or 0, r.value) for r in spark.table(table).collect())
         assert rows == [(0, "null key"), (1, "updated"), (4, "new"), (5, "added")]
+
+
+def test_replace_keys_empties_partitions(spark, tmp_path):
+    table = name()
+    a = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "b", "z")], SCHEMA)
+    TB.overwrite_table(a, table, ["feed"], str(tmp_path / "t"))
+    keys = spark.createDataFrame([(2, "b"), (3, "b"), (1, "a")], "id long, feed string")
+    TB.replace_keys(table, keys, spark.createDataFrame([(1, "a", "new")], SCHEMA), ["id", "feed"])
+    assert [(r.id, r.value) for r in spark.table(table).collect()] == [(1, "new")]

@@ -30,6 +30,7 @@ INDEX_BUCKETS = 64
 @dataclass
 class TaggingRun:
     tagged: DataFrame      # the rows of the run, all scanned columns plus the tag list
+    decisions: DataFrame   # one row per listing and enabled flag: value, hit, similarity
     stats: DataFrame       # flag, hits, misses, hit_rate
     new_entries: DataFrame  # cache rows appended by the run
     wrote: bool            # False when no rows resulted and the table was left as it was
@@ -52,11 +53,12 @@ def run_tagging(spark: SparkSession, log_path: str, flag_config: DataFrame, cach
     cache = spark.read.parquet(cache_path)
     results = CT.decide_flags(current, cache, enabled, classify)
     tagged = materialize(CT.tag_frame(current, results, enabled).select(*scan.columns, TAGS))
-    stats = materialize(CT.hit_stats(CT.decision_frame(results), [f.flag for f in all_flags]))
+    decisions = materialize(CT.decision_frame(results))
+    stats = materialize(CT.hit_stats(decisions, [f.flag for f in all_flags]))
     entries = materialize(CT.new_cache_entries(results, enabled, run_time, batch_id))
     wrote = overwrite_table(tagged, table, [V.PROVIDER], table_path)
     entries.select(*cache.columns).write.mode("append").parquet(cache_path)
-    return TaggingRun(tagged=tagged, stats=stats, new_entries=entries, wrote=wrote)
+    return TaggingRun(tagged=tagged, decisions=decisions, stats=stats, new_entries=entries, wrote=wrote)
 
 
 def index_table_rows(points: DataFrame, buckets: int = INDEX_BUCKETS) -> DataFrame:

@@ -22,9 +22,10 @@ from flagstone.operators import versions as V
 from flagstone.sources.listing_log import LISTING_LOG_SCHEMA
 from flagstone.sources.tables import merge_into, replace_keys
 
-# Hash buckets of the group and current tables: a micro-batch rewrites the buckets
-# it touches, so more buckets mean smaller rewrites for small batches.
-BUCKETS = 256
+# Default hash buckets of the group and current tables.  A micro-batch rewrites the
+# buckets it touches: more buckets mean smaller rewrites for small batches, and more
+# folders to write for large ones.
+BUCKETS = 64
 GROUP_KEY = (V.PROVIDER, V.LISTING_KEY, V.LISTING_ID)
 OUTPUT_COLUMNS = (V.PROVIDER, V.LISTING_ID, V.LISTING_KEY, V.STATUS, V.MODIFIED, V.PROCESSED,
                   V.CHANGE_ID)
@@ -43,8 +44,8 @@ def group_states(rows: DataFrame, cutoff, feature_columns=V.DOORMAN_FIELDS) -> D
                  V.keep_last_order(F.col(V.MODIFIED), has_features)).alias("best"))
 
 
-def _bucket(*cols: str):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int, *cols: str):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
@@ -70,7 +71,8 @@ class CurrentListingsSink:
     """foreachBatch sink maintaining the group table and the current table."""
 
     def __init__(self, spark: SparkSession, groups_table: str, groups_path: str,
-                 current_table: str, current_path: str):
+                 current_table: str, current_path: str, buckets: int = BUCKETS):
+        self.buckets = buckets
         self.groups_table = groups_table
         self.current_table = current_table
         if not spark.catalog.tableExists(groups_table):
@@ -93,7 +95,7 @@ class CurrentListingsSink:
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        updated = updated.withColumn("bucket", _bucket(V.PROVIDER, V.LISTING_KEY)).checkpoint(eager=True)
+        updated = updated.withColumn("bucket", _bucket(self.buckets, V.PROVIDER, V.LISTING_KEY)).checkpoint(eager=True)
         if updated.isEmpty():
             return
         keys = updated.select(V.PROVIDER, V.LISTING_KEY).distinct()
@@ -107,8 +109,8 @@ class CurrentListingsSink:
             .select(V.PROVIDER, V.LISTING_KEY).distinct()
         involved = _null_safe_semi(groups, involved_keys, [V.PROVIDER, V.LISTING_KEY])
         fresh = _null_safe_semi(current_from_groups(involved), properties, [V.PROVIDER, V.LISTING_ID])
-        fresh = fresh.withColumn("bucket", _bucket(V.PROVIDER, V.LISTING_ID))
-        keyed = properties.withColumn("bucket", _bucket(V.PROVIDER, V.LISTING_ID))
+        fresh = fresh.withColumn("bucket", _bucket(self.buckets, V.PROVIDER, V.LISTING_ID))
+        keyed = properties.withColumn("bucket", _bucket(self.buckets, V.PROVIDER, V.LISTING_ID))
         replace_keys(self.current_table, keyed, fresh, [V.PROVIDER, V.LISTING_ID])
 
 

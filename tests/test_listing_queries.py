@@ -34,7 +34,7 @@ CHECKS = [
 def test_matches_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     con = oracle.duckdb_views(data_dir)
-    assert oracle.assert_same(query(spark, data_dir), con, sql) >= 0
+    assert oracle.assert_same(query(spark, data_dir), con, sql, digits=6) >= 0
 
 
 def version_rows(spark):

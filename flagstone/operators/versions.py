@@ -163,9 +163,23 @@ def keep_last(log: DataFrame, key: Sequence[str] = PROPERTY_KEY) -> DataFrame:
     return best.select("_row.*")
 
 
-def lookup_listings(log: DataFrame, feed: str, listing_ids: Sequence[str]) -> DataFrame:
-    """Every stored version of the given property ids in one feed, any status."""
-    return log.where((F.col(PROVIDER) == F.lit(feed)) & F.col(LISTING_ID).isin(list(listing_ids)))
+IN_LIST_LIMIT = 1_000
+
+
+def lookup_listings(log: DataFrame, feed: str, listing_ids: Sequence[str] | DataFrame) -> DataFrame:
+    """Every stored version of the given property ids in one feed, any status.
+
+    A short list becomes an IN filter pushed into the scan; a long list or a
+    frame of ids (column ``listing_id``) becomes a semi-join.
+    """
+    rows = log.where(F.col(PROVIDER) == F.lit(feed))
+    if isinstance(listing_ids, DataFrame):
+        return rows.join(listing_ids.select(LISTING_ID).distinct(), LISTING_ID, "left_semi")
+    ids = list(dict.fromkeys(listing_ids))
+    if len(ids) <= IN_LIST_LIMIT:
+        return rows.where(F.col(LISTING_ID).isin(ids))
+    id_frame = log.sparkSession.createDataFrame([(i,) for i in ids], f"{LISTING_ID} string")
+    return rows.join(id_frame, LISTING_ID, "left_semi")
 
 
 def late_versions(log: DataFrame, block_size: int = 1 << 20) -> DataFrame:

@@ -120,3 +120,13 @@ def test_page_positions_are_dense(spark, sf001):
     positions = [r.position for page in pages for r in page]
     total = L.current_listings(spark, sf001).count()
     assert sorted(positions) == list(range(1, total + 1))
+
+
+def test_lookup_long_list_and_frame(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/listing_versions.parquet")
+    ids = [f"L-{i:010d}" for i in range(3000)]
+    short = V.lookup_listings(log, "mls-harbor", ids[:500]).count() + \
+        V.lookup_listings(log, "mls-harbor", ids[500:]).count()
+    assert V.lookup_listings(log, "mls-harbor", ids).count() == short
+    frame = spark.createDataFrame([(i,) for i in ids], "listing_id string")
+    assert V.lookup_listings(log, "mls-harbor", frame).count() == short

@@ -56,7 +56,7 @@ def test_similar_points_exclude_self(spark):
     pdf = spark.createDataFrame(points, "pid string, vector array<float>")
     qdf = pdf.select(F.col("pid").alias("qid"), "vector", F.lit(5).alias("k"))
     got = {}
-    for r in VS.top_k(qdf, pdf, exclude_self=True, points_per_block=8).collect():
+    for r in VS.top_k(qdf, pdf, exclude_self=True, points_per_block=8, queries_per_block=7).collect():
         got.setdefault(r.qid, []).append((r.rank, r.pid))
     expected = brute_force([(p, v, 5) for p, v in points], points, exclude_self=True)
     for qid, items in expected.items():
@@ -116,3 +116,18 @@ def test_index_coverage(spark, sf001):
     stale = {r.point_id for r in out if r.kind == "stale_point"}
     assert unindexed == {k for k in current if str(uuid.uuid5(uuid.NAMESPACE_DNS, k)) not in points}
     assert stale == {p for p, k in points.items() if k not in current}
+
+
+def test_self_search_with_two_lengths_and_query_blocks(spark):
+    rng = np.random.default_rng(11)
+    points = [(f"a{i:03d}", rng.normal(size=6).astype(np.float32).tolist()) for i in range(90)]
+    points += [(f"b{i:02d}", rng.normal(size=3).astype(np.float32).tolist()) for i in range(9)]
+    pdf = spark.createDataFrame(points, "pid string, vector array<float>")
+    qdf = pdf.select(F.col("pid").alias("qid"), "vector", F.lit(5).alias("k"))
+    got = {}
+    for r in VS.top_k(qdf, pdf, exclude_self=True, points_per_block=40, queries_per_block=30).collect():
+        got.setdefault(r.qid, []).append((r.rank, r.pid))
+    expected = brute_force([(p, v, 5) for p, v in points], points, exclude_self=True)
+    assert set(got) == set(expected)
+    for qid, items in expected.items():
+        assert [p for _, p in sorted(got[qid])] == [p for p, _ in items]

@@ -38,8 +38,7 @@ LISTING_LOG_SCHEMA = T.StructType([
     T.StructField("kitchen_features", FEATURE_ARRAY, True),
 ])
 
-# Catalog columns the tagging scan skips as unexpected fields, as listed by the
-# original tagging job (29 names).
+# Catalog columns the tagging scan skips as unexpected fields (29 names).
 UNEXPECTED_FIELDS = (
     "lp_price_sqft", "event_type", "media", "property_subtype", "lp_photos",
     "community_features", "association_amenities", "close_date", "frontage_type",

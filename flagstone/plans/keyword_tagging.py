@@ -74,3 +74,47 @@ def tag_counts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT
     counts = long.groupBy(V.PROVIDER, "flag").agg(
         F.count(F.lit(1)).alias("listings"), F.count_if("value").alias("tagged"))
     return counts.withColumn("share", F.col("tagged") / F.col("listings"))
+
+
+EARLY_CUTOFF = dt.datetime(2024, 3, 1)
+
+
+def tag_changes(spark: SparkSession, data_dir: str, feed: str = DEFAULT_FEED,
+                before: dt.datetime = EARLY_CUTOFF, after: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Listings whose keyword tags differ between a run at ``before`` and one at ``after``.
+
+    ``change`` is 'added' (current only in the later run), 'removed' (only in
+    the earlier run) or 'changed' (tags differ); unchanged listings are left
+    out.  Null property ids match each other.
+    """
+    old = tag_listings_keywords(spark, data_dir, feed, before).select(
+        V.PROVIDER, V.LISTING_ID, F.col("lp_custom_filter_tags").alias("tags_before"),
+        F.lit(True).alias("_old"))
+    new = tag_listings_keywords(spark, data_dir, feed, after).select(
+        F.col(V.PROVIDER).alias("_p"), F.col(V.LISTING_ID).alias("_l"),
+        F.col("lp_custom_filter_tags").alias("tags_after"), F.lit(True).alias("_new"))
+    joined = old.join(new, old[V.PROVIDER].eqNullSafe(new["_p"]) & old[V.LISTING_ID].eqNullSafe(new["_l"]),
+                      "full_outer")
+    change = (F.when(F.col("_old").isNull(), F.lit("added"))
+              .when(F.col("_new").isNull(), F.lit("removed"))
+              .when(~F.col("tags_before").eqNullSafe(F.col("tags_after")), F.lit("changed")))
+    return joined.select(F.coalesce(F.col(V.PROVIDER), F.col("_p")).alias(V.PROVIDER),
+                         F.when(F.col("_old").isNotNull(), F.col(V.LISTING_ID)).otherwise(F.col("_l"))
+                         .alias(V.LISTING_ID),
+                         "tags_before", "tags_after", change.alias("change")) \
+        .where(F.col("change").isNotNull())
+
+
+TAG_CHANGES_SQL = f"""
+WITH a AS ({_doorman_sql("TIMESTAMP '2024-03-01 00:00:00'", "m.lp_provider_id = 'mls-harbor' AND")}),
+b AS ({TAG_LISTINGS_KEYWORDS_SQL}),
+j AS (SELECT coalesce(a.lp_provider_id, b.lp_provider_id) AS lp_provider_id,
+             CASE WHEN a.lp_provider_id IS NOT NULL THEN a.listing_id ELSE b.listing_id END AS listing_id,
+             a.lp_custom_filter_tags AS tags_before, b.lp_custom_filter_tags AS tags_after,
+             CASE WHEN a.lp_provider_id IS NULL THEN 'added' WHEN b.lp_provider_id IS NULL THEN 'removed'
+                  WHEN a.lp_custom_filter_tags IS DISTINCT FROM b.lp_custom_filter_tags THEN 'changed' END
+             AS change
+      FROM a FULL OUTER JOIN b ON a.lp_provider_id IS NOT DISTINCT FROM b.lp_provider_id
+       AND a.listing_id IS NOT DISTINCT FROM b.listing_id)
+SELECT * FROM j WHERE change IS NOT NULL
+"""

@@ -41,37 +41,32 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the session's checkpoint folder, setting it only when it is unset.
 
     The cluster's shared folder comes from ``spark.checkpoint.dir``.  When
-    neither the context nor the setting names one, ``fallback`` (or a fresh
-    local folder, suitable only for single-machine runs) is used.
+    neither the context nor the setting names one, ``fallback`` is used.  A
+    single-machine session (master ``local``) may do without both and gets a
+    fresh local folder; on a cluster a missing folder is an error, because
+    executors do not see each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or fallback
     if not configured:
-        configured = fallback or tempfile.mkdtemp(prefix="flagstone-ckpt-")
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        configured = tempfile.mkdtemp(prefix="flagstone-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, see `ensure_checkpoint_dir`."""
+    return ensure_checkpoint_dir(spark)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path below the checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path below the checkpoint folder for intermediate tables and files."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def local_path(path: str) -> str:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.shared import text_slices
@@ -69,50 +69,47 @@ def searches(items: Iterable[tuple[list[str], str]], window: int) -> list[Passag
     return [PassageSearch(patterns) for patterns in (full, short) if patterns]
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
-                            pass_chars: int = PASS_CHARS) -> DataFrame:
-    """Words of each document that lie in a benchmark passage: ``doc_id, n_words, hits, items``.
+def benchmark_passages(text: Column, benchmark: DataFrame, window: int = 13, pass_chars: int = PASS_CHARS) -> Column:
+    """What a text has of the benchmark: struct ``n_words, n_hit, hits, items``.
 
     A passage is ``window`` words in a row of an item, or a whole item of
     fewer words.  ``hits`` lists the hit word ranges as start, end, start,
-    end ... without overlap, ``items`` the item_ids, sorted as strings.  Null
-    texts have no words; items with a null item_id hit words but aren't named;
-    repeated rows stay; other columns are ignored.  Items are searched for in
-    as many passes over a batch as their size needs.
+    end ... without overlap and ``n_hit`` counts their words; ``items`` has
+    the item_ids, sorted as strings.  Null texts have no words; items with a
+    null item_id hit words but aren't named.  Items are sent to the tasks in
+    as many parts as their size needs, and the text is searched for each.
     """
-    spark = docs.sparkSession
     texts = benchmark.where(F.length("text") > 0).groupBy("text").agg(
         F.collect_set(F.col("item_id").cast("string")).alias("names"))
     passes = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // pass_chars
-    found = docs.select("doc_id", "text", F.lit(0).alias("n_words"), F.array().cast("array<int>").alias("hits"),
-                        F.array().cast("array<string>").alias("items"))
+    found = F.struct(F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
     for k in range(passes):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
-        found = _search(found, spark.sparkContext.broadcast([(r.names, r.text) for r in part.collect()]), window,
-                        more=k < passes - 1)
-    return found.drop("text")
+        items = benchmark.sparkSession.sparkContext.broadcast([(r.names, r.text) for r in part.collect()])
+        found = _search(items, window)(text, found["hits"], found["items"])
+    return found
 
 
-def _search(found: DataFrame, items, window: int, more: bool) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _search(items, window: int):
+    @F.pandas_udf("n_words long, n_hit long, hits array<int>, items array<string>")
+    def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         tables = searches(items.value, window)
-        for batch in batches:
-            rows, earlier = [], zip(batch["hits"], batch["items"])
-            for texts in text_slices(batch["text"]):
-                for text, (hits, names) in zip(texts, earlier):
+        for batch, *earlier in batches:
+            rows, before = [], zip(*earlier)
+            for texts in text_slices(batch):
+                for text, (hits, names) in zip(texts, before):
                     words = words_of(text)
                     spans, named = list(zip(hits[::2], hits[1::2])), set(names)
                     for table in tables:
                         for start, end, own in table.find(words):
                             spans.append((start, end))
                             named |= own
-                    rows.append((len(words), [x for span in joined(spans) for x in span], sorted(named)))
-            out = pd.DataFrame(rows, columns=["n_words", "hits", "items"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").values)
-            out.insert(1, "text", batch["text"].values if more else None)
-            yield out
+                    spans = joined(spans)
+                    rows.append((len(words), sum(end - start for start, end in spans),
+                                 [x for span in spans for x in span], sorted(named)))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "hits", "items"])
 
-    return found.mapInPandas(run, "doc_id long, text string, n_words long, hits array<int>, items array<string>")
+    return search
 
 
 def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -126,9 +123,6 @@ def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def contamination(passages: DataFrame, share: int = 20) -> DataFrame:
-    """Adds ``n_hit`` and ``contaminated``: at least one word in ``share`` is hit."""
-    n_hit = F.aggregate(F.transform("hits", lambda x, k: F.when(k % 2 == 0, -x).otherwise(x)), F.lit(0).cast("int"),
-                        lambda total, x: total + x).cast("long")
-    return passages.withColumn("n_hit", n_hit).withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
+def contaminated(passages: Column, share: int = 20) -> Column:
+    """At least one word in ``share`` lies in a benchmark passage."""
+    return (passages["n_hit"] > 0) & (share * passages["n_hit"] >= passages["n_words"])

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.llm.shared import text_slices
@@ -150,35 +150,32 @@ def train_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     return {lang: ContextTree.of(own) for lang, own in sorted(counts.groupby("lang"), key=lambda x: x[0])}
 
 
-def predict_language(docs: DataFrame, languages: dict[str, ContextTree]) -> DataFrame:
-    """``doc_id, lang_pred, score`` from the text alone.
+def predicted_language(text: Column, languages: dict[str, ContextTree]) -> Column:
+    """Struct ``lang_pred, score`` of a text.
 
     ``score`` is the winner's share among all languages when each weighs two
     to the power of minus its bits.  Null texts, texts without a letter, and
     all texts if no language was learned are 'und' with score 0.  Ties go to
-    the first language by name.  Repeated rows stay; other columns are ignored.
+    the first language by name.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(languages)
+    sent = SparkSession.active().sparkContext.broadcast(languages)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array([*sent.value, UNKNOWN], object)
         costs = WordCosts(list(sent.value.values()))
         for batch in batches:
-            best, score = [], []
-            for texts in text_slices(batch["text"]):
-                if len(names) == 1:
-                    best += [0] * len(texts)
-                    score += [0.0] * len(texts)
-                    continue
+            best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
+            done = 0
+            for texts in text_slices(batch) if sent.value else ():
                 bits = costs.of([text.lower() for text in texts])
                 lettered = np.array([LETTER.search(text) is not None for text in texts])
-                share = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-                best += np.where(lettered, bits.argmin(axis=1), len(names) - 1).tolist()
-                score += np.where(lettered, share, 0).tolist()
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").values,
-                                "lang_pred": names[np.array(best, int)], "score": score})
+                own = slice(done, done := done + len(texts))
+                best[own] = np.where(lettered, bits.argmin(axis=1), len(names) - 1)
+                score[own] = lettered / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+            yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return predict(text)
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import byte_bpe, decontamination, language_id, token_files
+from flagstone.llm import byte_bpe, decontamination, language_id, secrets, surrogates, token_files, web_archive
 from flagstone.llm.word_tokens import read_tokenizer_file
 from flagstone.session import data_table, scratch_path
 
@@ -27,18 +27,21 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in benchmark passages, and which items they come from."""
-    found = decontamination.contamination(decontamination.find_benchmark_passages(
-        data_table(spark, data_dir, "documents"), data_table(spark, data_dir, "benchmark")))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+    docs = data_table(spark, data_dir, "documents")
+    found = decontamination.benchmark_passages(F.col("text"), data_table(spark, data_dir, "benchmark"))
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "found.items"), 256).alias("items_sha256"),
+        decontamination.contaminated(F.col("found")).alias("contaminated"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document, learned from four fifths of the labelled ones."""
     docs = data_table(spark, data_dir, "documents")
     learned = language_id.train_languages(docs.where(~language_id.held_out(F.col("doc_id"))))
-    return language_id.predict_language(docs, learned).select(
-        "doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    return docs.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"),
+                       language_id.predicted_language(F.col("text"), learned).alias("found")).select(
+        "doc_id", "held_out", "found.*")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +49,29 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = byte_bpe.encode_documents(data_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Session setting with the key of the surrogates; whoever has it can repeat the replacement.
+SURROGATE_KEY = "spark.flagstone.surrogateKey"
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(data_table(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY, "unset"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document, and how many of them only one source has."""
+    found = secrets.find_secrets(data_table(spark, data_dir, "documents"))
+    kind = lambda *names: F.filter("spans", lambda x: x["kind"].isin(*names))
+    return found.select("doc_id", *(F.size(kind(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")),
+                        F.sha2(secrets.written(kind("assign", "access", "hex")), 256).alias("base_sha256"),
+                        secrets.written(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda x: x["owners"] == 1)).cast("long").alias("n_one_owner"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, index the captures, and read every page back through the index."""
+    pages, folder = data_table(spark, data_dir, "pages"), scratch_path(spark, "archive")
+    captures = web_archive.write_archives(pages, folder, date="2024-01-01T00:00:00Z")
+    return web_archive.read_captures(pages, web_archive.write_index(captures, folder + "/index"))

@@ -6,8 +6,17 @@ import re
 
 from pyspark.sql import functions as F
 
-from flagstone.llm.decontamination import contamination, find_benchmark_passages
-from flagstone.llm.language_id import held_out, predict_language, train_languages
+from flagstone.llm.decontamination import benchmark_passages, contaminated
+from flagstone.llm.language_id import held_out, predicted_language, train_languages
+
+def predict_language(docs, learned):
+    return docs.select("doc_id", predicted_language(F.col("text"), learned).alias("p")).select("doc_id", "p.*")
+
+
+def find_passages(docs, benchmark, **options):
+    found = docs.select("doc_id", benchmark_passages(F.col("text"), benchmark, **options).alias("p"))
+    return found.select("doc_id", "p.*", contaminated(F.col("p")).alias("contaminated"))
+
 
 DOC = "doc_id long, text string, lang string, items string, n_words int"
 
@@ -50,9 +59,9 @@ def test_passages_like_a_plain_search(spark):
     benchmark = [(k, draw(random.choice([1, 2, 3, 5, 9]))) for k in range(14, 20)] + [(3, None), (4, "..."), (14, draw(6))]
     docs = [(k, draw(random.randrange(40)), None, "x", 1) for k in range(40)] + [(40, None, None, "x", 1), (None, draw(30), None, "x", 1)]
     for pass_chars in (10_000, 12):
-        found = contamination(find_benchmark_passages(
+        found = find_passages(
             spark.createDataFrame(docs, DOC), spark.createDataFrame(benchmark, "item_id long, text string"),
-            window=4, pass_chars=pass_chars)).collect()
+            window=4, pass_chars=pass_chars).collect()
         text = {d[0]: d[1] for d in docs}
         assert len(found) == len(docs)
         for r in found:
@@ -63,5 +72,5 @@ def test_passages_like_a_plain_search(spark):
 
 def test_no_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b", "en", "", 0)], DOC)
-    rows = find_benchmark_passages(docs, spark.createDataFrame([], "item_id long, text string")).collect()
+    rows = find_passages(docs, spark.createDataFrame([], "item_id long, text string")).collect()
     assert [(r.n_words, r.hits, r["items"]) for r in rows] == [(2, [], [])]

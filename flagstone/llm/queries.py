@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.llm import byte_bpe, decontamination, language_id, secrets, surrogates, token_files, web_archive
+from flagstone.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    near_duplicates,
+    repeated_passages,
+    secrets,
+    surrogates,
+    token_files,
+    vector_graph,
+    web_archive,
+)
 from flagstone.llm.word_tokens import read_tokenizer_file
 from flagstone.session import data_table, scratch_path
 
@@ -75,3 +86,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, folder = data_table(spark, data_dir, "pages"), scratch_path(spark, "archive")
     captures = web_archive.write_archives(pages, folder, date="2024-01-01T00:00:00Z")
     return web_archive.read_captures(pages, web_archive.write_index(captures, folder + "/index"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word runs."""
+    return near_duplicates.near_duplicates(data_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of 13 words or more that an earlier one has."""
+    return repeated_passages.remove_repeats(data_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of 0.93 or more."""
+    return vector_graph.near_duplicate_vectors(data_table(spark, data_dir, "embeddings"), least=0.93)

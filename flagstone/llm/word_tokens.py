@@ -7,12 +7,15 @@ import functools
 import numpy as np
 from tokenizers import Tokenizer
 
+from flagstone.llm.byte_bpe import byte_letters
 from flagstone.llm.chunk_ids import ChunkIds
 
 #: Control characters that Python splits at and the tokenizer doesn't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 #: Marks that form tokens of their own behind a letter or digit.
 TAIL = ".,;:!?|"
+#: Letters up to here are the same after normalizing, apart from their case.
+PLAIN = "\xff"
 
 
 def read_tokenizer_file(path: str) -> str:
@@ -33,14 +36,16 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.letters = {k: "".join(letters[b] for b in chr(k).encode()) for k in range(128, 256)}
         self.chunks = ChunkIds(self._encode, self._shorter)
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:
         out: list = [None] * len(chunks)
         rest = []
         for k, chunk in enumerate(chunks):
-            if chunk.isascii() and chunk.isalpha():  # one word that needs no normalizing
-                out[k] = [token.id for token in self.tokenizer.model.tokenize(chunk)]
+            if chunk.isalpha() and max(chunk) <= PLAIN:  # one word that needs no normalizing
+                out[k] = [token.id for token in self.tokenizer.model.tokenize(chunk.translate(self.letters))]
             else:
                 rest.append(k)
         for k, encoding in zip(rest, self.tokenizer.encode_batch_fast([chunks[k] for k in rest],
@@ -50,8 +55,8 @@ class WordTokens:
 
     @staticmethod
     def _shorter(chunk: str) -> tuple[str, ...] | None:
-        if chunk.isascii() and chunk.isalpha():
-            return None if chunk.islower() else (chunk.lower(),)
+        if chunk.isalpha() and max(chunk) <= PLAIN:
+            return None if (small := chunk.lower()) == chunk else (small,)
         word = chunk.rstrip(TAIL)
         if word != chunk and word and word[-1].isalnum():
             return word, chunk[len(word):]

@@ -62,7 +62,15 @@ def describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
 
 def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     """Sorted hashes of at most FREQUENT shingles that over 20 documents have among their rare ones."""
-    counts = describe(docs, size, percent, np.zeros(0, np.uint64)).select(F.explode("rare").alias("token")).groupBy("token").count()
+    none = np.zeros(0, np.uint64)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            tokens = [rare(shingles(text or "", size), none, percent) for text in batch["text"]]
+            token, n = np.unique(np.concatenate(tokens), return_counts=True)
+            yield pd.DataFrame({"token": token.view(np.int64), "n": n})
+
+    counts = docs.select("text").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("count"))
     top = counts.where("count > 20").orderBy(F.desc("count"), "token").limit(FREQUENT).select("token").toPandas()
     return np.sort(top["token"].to_numpy(np.int64).view(np.uint64))
 
@@ -138,15 +146,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     found = store_table(links(known, size, percent, near, near.select("team", F.col("team").alias("doc_id")).distinct()), "links")
 
     grouped = sets.join(connected_components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "rare", F.coalesce("component", "doc_id").alias("group"))
+        "doc_id", "rare", F.col("n_shingles").alias("n"), F.coalesce("component", "doc_id").alias("group"))
     sizes = grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("teams"))
     grouped = store_table(grouped.join(sizes, "group").select(
-        "doc_id", "rare", "group", F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "teams")).alias("team")), "groups")
-    matrix = grouped.select(F.explode("rare").alias("token"), "group", "team", "doc_id")
+        "doc_id", "rare", "n", "group", F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "teams")).alias("team")), "groups")
+    matrix = grouped.select(F.explode("rare").alias("token"), "group", "team", "doc_id", "n")
     several = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
     cells = store_table(matrix.join(several, "token"), "matrix")
-    asked = cells.select("token", "doc_id", F.col("group").alias("own")).join(
-        cells.select("token", "group", "team").distinct(), "token").where("own > group").select("doc_id", "team")
+    shared = cells.select("token", "doc_id", "n", F.col("group").alias("own")).join(
+        cells.groupBy("token", "group", "team").agg(F.min("n").alias("low"), F.max("n").alias("high")), "token").where(
+        "own > group").groupBy("doc_id", "team").agg(
+        F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    # Of two sets, all but the rare shingles of one may be shared besides the rare ones that both have.
+    most = F.col("shared") + F.ceil(F.greatest("n", "high") * percent / 100) - 1
+    asked = shared.where(most * (100 + percent) >= percent * (F.col("n") + F.col("low"))).select("doc_id", "team")
     more = links(known, size, percent, asked, grouped.select("team", "doc_id"))
 
     edges = found.unionByName(more).unionByName(same.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))

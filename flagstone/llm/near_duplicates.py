@@ -28,6 +28,9 @@ FREQUENT = 1_000_000
 GROUP_SETS = 256
 MEETING_SETS = 1000
 BANDS = 5
+#: A set's shingles are counted in so many bins; two sets share no more than the bins' lower counts add up to.
+BINS = 128
+FULL = 255
 
 
 def rare(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -40,7 +43,7 @@ def rare(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Each document's set in short: ``doc_id, n_shingles, same, bands, rare``."""
+    """Each document's set in short: ``doc_id, n_shingles, same, bands, rare, bins``."""
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,12 +55,25 @@ def describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                 bands = [xxhash.xxh3_64_intdigest(np.array([(tokens * f).min() for f in pair]).tobytes(), seed=k)
                          for k, pair in enumerate(factors)] if len(tokens) else []
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()),
-                             np.array(bands, np.uint64).view(np.int64), rare(tokens, sent.value, percent).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "same", "bands", "rare"])
+                             np.array(bands, np.uint64).view(np.int64), rare(tokens, sent.value, percent).view(np.int64),
+                             np.minimum(np.bincount(tokens % BINS, minlength=BINS), FULL).astype(np.uint8).tobytes()))
+            out = pd.DataFrame(rows, columns=["n_shingles", "same", "bands", "rare", "bins"])
             out.insert(0, "doc_id", batch["doc_id"].values)
             yield out
 
-    return docs.mapInPandas(run, "doc_id long, n_shingles long, same binary, bands array<long>, rare array<long>")
+    return docs.mapInPandas(
+        run, "doc_id long, n_shingles long, same binary, bands array<long>, rare array<long>, bins binary")
+
+
+def may_link(percent: int):
+    """Column function: may two sets be linked, by their sizes and bins?"""
+    @F.pandas_udf("boolean")
+    def test(n: pd.Series, bins: pd.Series, other_n: pd.Series, other_bins: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, BINS).astype(np.int64) for x in (bins, other_bins))
+        shared = np.minimum(np.where(a == FULL, 1 << 40, a), np.where(b == FULL, 1 << 40, b)).sum(axis=1)
+        return pd.Series(shared * (100 + percent) >= percent * (n + other_n))
+
+    return test
 
 
 def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
@@ -160,6 +176,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # Of two sets, all but the rare shingles of one may be shared besides the rare ones that both have.
     most = F.col("shared") + F.ceil(F.greatest("n", "high") * percent / 100) - 1
     asked = shared.where(most * (100 + percent) >= percent * (F.col("n") + F.col("low"))).select("doc_id", "team")
+    bins = sets.select("doc_id", "n_shingles", "bins")
+    asked = asked.join(bins, "doc_id").join(
+        grouped.select("team", "doc_id").join(bins, "doc_id").toDF("member", "team", "other_n", "other_bins"), "team").where(
+        may_link(percent)("n_shingles", "bins", "other_n", "other_bins")).select("doc_id", "team")
     more = links(known, size, percent, asked, grouped.select("team", "doc_id"))
 
     edges = found.unionByName(more).unionByName(same.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))

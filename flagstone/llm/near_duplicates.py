@@ -1,8 +1,8 @@
 """Near-duplicate documents by an exact Jaccard join with a token-group matrix.
 
 Texts with equal shingle sets are one entry.  Similar entries are put into
-groups: those that share a minimum hash are compared with the first of them,
-and what is linked forms a group.  The matrix says which groups hold a
+groups, by minimum hashes that they share, and are first compared with the
+first of those that share one.  The matrix says which groups hold a
 shingle.  It needs only each set's rarest shingles, because two linked sets
 share at least one of those.  A set then meets the groups that the matrix
 names.  It is compared with a group's members only if enough of it lies in
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.llm.components import connected_components
+from flagstone.llm.components import connected_components, roots
 from flagstone.llm.shared import store_table
 from flagstone.llm.word_hashes import HashFilter, shingles
 
@@ -65,8 +65,14 @@ def describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
         run, "doc_id long, n_shingles long, same binary, bands array<long>, rare array<long>, bins binary")
 
 
+def union_bins(sets: pd.DataFrame) -> pd.DataFrame:
+    """For each bin the most that a set of the group has there."""
+    bins = np.frombuffer(b"".join(sets["bins"]), np.uint8).reshape(-1, BINS)
+    return pd.DataFrame({"team": sets["team"].iloc[:1], "union": [bins.max(axis=0).tobytes()]})
+
+
 def may_link(percent: int):
-    """Column function: may two sets be linked, by their sizes and bins?"""
+    """Column function: may a set be linked with one of a group, by sizes and bins?"""
     @F.pandas_udf("boolean")
     def test(n: pd.Series, bins: pd.Series, other_n: pd.Series, other_bins: pd.Series) -> pd.Series:
         a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, BINS).astype(np.int64) for x in (bins, other_bins))
@@ -92,7 +98,7 @@ def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def links(docs: DataFrame, size: int, percent: int, meetings: DataFrame, members: DataFrame) -> DataFrame:
-    """Links found when sets meet groups: ``a, b``, one for each set and group at most.
+    """Links that join all that is linked when sets meet groups: ``a, b``.
 
     ``meetings`` has ``doc_id, team``, ``members`` has ``team, doc_id``.
     """
@@ -114,24 +120,26 @@ def links(docs: DataFrame, size: int, percent: int, meetings: DataFrame, members
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         tokens = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
         asks, ids = rows["asks"].to_numpy(bool), rows["doc_id"].to_numpy()
-        inside = [k for k in np.flatnonzero(~asks)]
+        inside = np.flatnonzero(~asks)
         length = np.array([len(tokens[k]) for k in inside])
         every = np.concatenate([tokens[k] for k in inside])
         owner = np.repeat(np.arange(len(inside)), length)
         order = np.argsort(every, kind="stable")
         every, owner = every[order], owner[order]
-        out = []
+        pairs = [np.zeros((2, 0), np.int64)]
         for k in np.flatnonzero(asks):
             low, high = np.searchsorted(every, tokens[k]), np.searchsorted(every, tokens[k], "right")
             if 100 * np.count_nonzero(high > low) < percent * len(tokens[k]):
                 continue  # too little of the set is in the group's union
             hits = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low) + np.arange((high - low).sum())
             shared = np.bincount(owner[hits], minlength=len(inside))
-            linked = 100 * shared >= percent * (len(tokens[k]) + length - shared)
-            linked &= ids[inside] != ids[k]
-            if linked.any():
-                out.append((ids[k], ids[inside[int(np.argmax(linked))]]))
-        return pd.DataFrame(out, columns=["a", "b"])
+            linked = ids[inside[100 * shared >= percent * (len(tokens[k]) + length - shared)]]
+            pairs.append(np.stack((np.full(len(linked), ids[k]), linked)))
+        # a link for each node to its root keeps what is connected, without listing all pairs
+        nodes, place = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+        place = place.reshape(2, -1)
+        root = nodes[roots(len(nodes), *place)] if len(nodes) else nodes
+        return pd.DataFrame({"a": nodes, "b": root})[nodes != root]
 
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInPandas(sets, "doc_id long, tokens binary")
     return roles.join(texts, "doc_id").groupBy("team", "part").applyInPandas(compare, "a long, b long")
@@ -161,25 +169,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = bands.join(leads, "band").where("doc_id != team").select("doc_id", "team")
     found = store_table(links(known, size, percent, near, near.select("team", F.col("team").alias("doc_id")).distinct()), "links")
 
-    grouped = sets.join(connected_components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "rare", F.col("n_shingles").alias("n"), F.coalesce("component", "doc_id").alias("group"))
-    sizes = grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("teams"))
-    grouped = store_table(grouped.join(sizes, "group").select(
-        "doc_id", "rare", "n", "group", F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "teams")).alias("team")), "groups")
-    matrix = grouped.select(F.explode("rare").alias("token"), "group", "team", "doc_id", "n")
-    several = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    similar = connected_components(near.toDF("a", "b")).toDF("doc_id", "cluster")
+    linked = connected_components(found).toDF("doc_id", "linked")
+    grouped = store_table(sets.join(similar, "doc_id", "left").join(linked, "doc_id", "left").select(
+        "doc_id", "rare", "bins", F.col("n_shingles").alias("n"), F.coalesce("linked", "doc_id").alias("linked"),
+        F.coalesce("cluster", "doc_id").alias("cluster")), "clusters")
+    sizes = grouped.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    grouped = store_table(grouped.join(sizes, "cluster").withColumn("team", F.xxhash64(
+        "cluster", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_SETS)))).drop("cluster"), "groups")
+    matrix = grouped.select(F.explode("rare").alias("token"), "linked", "team", "doc_id", "n")
+    several = matrix.groupBy("token").agg(F.min("linked").alias("low"), F.max("linked").alias("high")).where("low < high").select("token")
     cells = store_table(matrix.join(several, "token"), "matrix")
-    shared = cells.select("token", "doc_id", "n", F.col("group").alias("own")).join(
-        cells.groupBy("token", "group", "team").agg(F.min("n").alias("low"), F.max("n").alias("high")), "token").where(
-        "own > group").groupBy("doc_id", "team").agg(
+    shared = cells.select("token", "doc_id", "n", F.col("linked").alias("own"), F.col("team").alias("own_team")).join(
+        cells.groupBy("token", "team").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("linked").alias("first"),
+                                           F.max("linked").alias("last")), "token").where(
+        "own_team >= team AND (own != first OR own != last)").groupBy("doc_id", "team").agg(
         F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
     # Of two sets, all but the rare shingles of one may be shared besides the rare ones that both have.
     most = F.col("shared") + F.ceil(F.greatest("n", "high") * percent / 100) - 1
-    asked = shared.where(most * (100 + percent) >= percent * (F.col("n") + F.col("low"))).select("doc_id", "team")
-    bins = sets.select("doc_id", "n_shingles", "bins")
-    asked = asked.join(bins, "doc_id").join(
-        grouped.select("team", "doc_id").join(bins, "doc_id").toDF("member", "team", "other_n", "other_bins"), "team").where(
-        may_link(percent)("n_shingles", "bins", "other_n", "other_bins")).select("doc_id", "team")
+    asked = shared.where(most * (100 + percent) >= percent * (F.col("n") + F.col("low"))).select("doc_id", "team", "n", "low")
+    unions = grouped.where("size = 1").select("team", F.col("bins").alias("union")).unionByName(
+        grouped.where("size > 1").select("team", "bins").groupBy("team").applyInPandas(union_bins, "team long, union binary"))
+    asked = asked.join(grouped.select("doc_id", "bins"), "doc_id").join(unions, "team").where(
+        may_link(percent)("n", "bins", "low", "union")).select("doc_id", "team")
     more = links(known, size, percent, asked, grouped.select("team", "doc_id"))
 
     edges = found.unionByName(more).unionByName(same.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))

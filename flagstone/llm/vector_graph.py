@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.llm.components import connected_components
+from flagstone.llm.components import connected_components, roots
 from flagstone.llm.shared import store_table
 
 SHARD_VECTORS = 4096
@@ -155,20 +155,6 @@ def audited(graph: Graph, queries: np.ndarray, least: float) -> int:
     return 0
 
 
-def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest node that each of n nodes reaches over the links."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def unit(vectors: pd.Series) -> np.ndarray:
     rows = np.array(vectors.tolist(), np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)

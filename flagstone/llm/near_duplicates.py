@@ -85,10 +85,11 @@ def may_link(percent: int):
 def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     """Sorted hashes of at most FREQUENT shingles that over 20 documents have among their rare ones."""
     none = np.zeros(0, np.uint64)
+    wide = percent - (100 - percent) // 2  # others move up where frequent ones are put last, so count those too
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens = [rare(shingles(text or "", size), none, percent) for text in batch["text"]]
+            tokens = [rare(shingles(text or "", size), none, wide) for text in batch["text"]]
             token, n = np.unique(np.concatenate(tokens), return_counts=True)
             yield pd.DataFrame({"token": token.view(np.int64), "n": n})
 

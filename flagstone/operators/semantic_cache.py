@@ -42,11 +42,6 @@ from flagstone.operators.text_similarity import similarity_join, words
 from flagstone.session import checkpoint_dir
 
 Classifier = Callable[[DataFrame], DataFrame]
-DEFAULT_MAX_ROUNDS = 10_000
-
-
-class RoundLimitExceeded(RuntimeError):
-    """The miss rounds did not finish within the configured limit."""
 
 
 @dataclass
@@ -106,20 +101,18 @@ def best_stored_entries(texts: DataFrame, entries: DataFrame, pairs: DataFrame)
     return best.select("tid", "e.*")
 
 
-def greedy_misses(undecided: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS
-                  ) -> tuple[DataFrame, int]:
+def greedy_misses(undecided: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     """Greedy maximal independent set of a graph in arrival order.
 
     ``undecided`` has ``tid``; ``edges`` has ``src, dst`` with src arriving
-    before dst.  Returns the set (``tid``) and the number of rounds.
+    before dst.  Returns the set (``tid``) and the number of rounds; each
+    round decides at least the earliest open text.
     """
     undecided = undecided.select("tid").checkpoint(eager=True)
     live = edges.select("src", "dst").checkpoint(eager=True)
     found = []
     rounds = 0
     while not undecided.isEmpty():
-        if rounds >= max_rounds:
-            raise RoundLimitExceeded(f"semantic cache needed more than {max_rounds} rounds")
         rounds += 1
         blocked = live.select(F.col("dst").alias("tid"))
         roots = undecided.join(blocked, "tid", "left_anti").checkpoint(eager=True)
@@ -140,8 +133,7 @@ def greedy_misses(undecided: DataFrame, edges: DataFrame, max_rounds: int = DEFA
     return out, rounds
 
 
-def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Classifier,
-           max_rounds: int = DEFAULT_MAX_ROUNDS) -> CacheDecisions:
+def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Classifier) -> CacheDecisions:
     """Decide every row against the cache, as the sequential cache would.
 
     ``rows`` needs ``text``, ``prompt`` and a unique long ``arrival``; other
@@ -172,7 +164,7 @@ def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Clas
     dst = open_groups.select(F.col("tid").alias("b"), F.col("first_arrival").alias("_fb"))
     edges = (pairs.join(src, "a").join(dst, "b").where(F.col("_fa") < F.col("_fb"))
              .select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    miss_ids, rounds = greedy_misses(open_groups, edges, max_rounds)
+    miss_ids, rounds = greedy_misses(open_groups, edges)
 
     # Classify each missed group once, with its first row's prompt; keep the answers.
     to_ask = groups.join(miss_ids.withColumnRenamed("tid", "_gid"), "_gid")

@@ -49,10 +49,10 @@ CURRENT_COLUMNS = (
 
 
 def cutoff_literal(cutoff: dt.datetime | str) -> Column:
-    """A zone-free timestamp literal for a cutoff."""
+    """A zone-free timestamp literal, the same in every session time zone."""
     if isinstance(cutoff, str):
         cutoff = dt.datetime.fromisoformat(cutoff)
-    return F.lit(cutoff).cast("timestamp_ntz")
+    return F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def any_nonempty(columns: Sequence[str]) -> Column:

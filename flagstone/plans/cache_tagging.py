@@ -133,7 +133,7 @@ def new_cache_entries(results: dict[str, SC.CacheDecisions], flags: Sequence[FL.
             F.lit(name).alias("flag"), F.col("text").alias("feature_text"),
             F.col("value").alias("feature_value"),
             F.lit(None).cast("array<float>").alias("vector"),
-            F.lit(run_time).cast("timestamp_ntz").alias("created_at"),
+            V.cutoff_literal(run_time).alias("created_at"),
             F.lit(versions[name]).cast("int").alias("config_version"),
             F.lit(batch_id).cast("long").alias("batch_id")))
     out = frames[0]

@@ -325,8 +325,9 @@ def feed_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = V.drop_repeated_rows(listing_log(spark, data_dir).select(
         V.CHANGE_ID, V.PROVIDER, V.MODIFIED, V.PROCESSED))
-    lag = (F.unix_micros(F.col(V.PROCESSED).cast("timestamp"))
-           - F.unix_micros(F.col(V.MODIFIED).cast("timestamp"))) / F.lit(3.6e9)
+    delay = F.col(V.PROCESSED) - F.col(V.MODIFIED)  # of zone-free times, so clock changes don't count
+    lag = sum(F.extract(F.lit(unit), delay).cast("double") * seconds for unit, seconds in
+              (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))) / 3600
     days = log.withColumn("day", F.to_date(V.MODIFIED)).withColumn("lag_hours", lag)
     return days.groupBy(V.PROVIDER, "day").agg(
         F.count(F.lit(1)).alias("versions"),

@@ -79,9 +79,9 @@ def read_listing_log(spark: SparkSession, path: str,
     """Read the change log at ``path`` with the declared schema.
 
     The stored schema is checked against the declared one from file metadata
-    (no data is read); a differing type fails instead of being cast.
+    of every file (no data is read); a differing type fails instead of being cast.
     """
-    check_schema(spark.read.parquet(path).schema, schema)
+    check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, schema)
     return spark.read.schema(schema).parquet(path)
 
 

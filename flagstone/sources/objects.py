@@ -51,7 +51,7 @@ def _list_level(root: str):
     return run
 
 
-def list_files(spark: SparkSession, root: str, max_depth: int = 1_000) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` at any depth: ``key`` (relative, '/'-separated) and size.
 
     The tree is walked one level per step; each level's folders are listed
@@ -61,11 +61,7 @@ def list_files(spark: SparkSession, root: str, max_depth: int = 1_000) -> DataFr
     _, base = filesystem(root)
     level = spark.createDataFrame([(base,)], "path string")
     files = []
-    depth = 0
     while True:
-        if depth >= max_depth:
-            raise RuntimeError(f"folder tree under {root} is deeper than {max_depth}")
-        depth += 1
         width = max(1, min(spark.sparkContext.defaultParallelism * 4, 10_000))
         entries = level.repartition(width).mapInPandas(_list_level(root), LIST_SCHEMA).checkpoint(eager=True)
         files.append(entries.where(~F.col("is_dir")))
@@ -95,14 +91,10 @@ def _copy_task(store_root: str, target_root: str):
             for bucket, key in zip(batch["bucket"], batch["key"]):
                 source = f"{src_base}/{bucket}/{key}"
                 target = f"{dst_base}/{key}"
-                info = dst_fs.get_file_info(target)
                 src_info = src_fs.get_file_info(source)
                 if src_info.type != pafs.FileType.File:
                     statuses.append("missing")
                     continue
-                if info.type == pafs.FileType.File and info.size == src_info.size:
-                    statuses.append("copied")
-                    continue
                 parent = target.rsplit("/", 1)[0]
                 dst_fs.create_dir(parent, recursive=True)
                 with src_fs.open_input_stream(source) as src, dst_fs.open_output_stream(target) as dst:
@@ -122,7 +114,7 @@ def copy_objects(manifest: DataFrame, inventory: DataFrame, store_root: str, tar
 
     One row per distinct non-null ``source_path``: 'invalid' unless it is
     ``s3://bucket/key``; 'missing' when the inventory has no such object;
-    otherwise 'copied' (an identical existing target is not copied again).
+    otherwise 'copied', over whatever the target held before.
     ``target_path`` is set for copied rows only.
     """
     paths = manifest.where(F.col("source_path").isNotNull()).select("source_path").distinct()

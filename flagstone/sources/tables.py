@@ -137,13 +137,21 @@ def merge_into(table: str, source: DataFrame, keys: Sequence[str]) -> None:
     """Upsert ``source`` into ``table`` by ``keys`` (null keys match null).
 
     A key in the source replaces the target row; other target rows stay.
-    Only the partitions the source touches are rewritten: their surviving
+    A key that the source repeats is an error.  Only the partitions the
+    source touches are read and rewritten: their surviving
     target rows plus the source rows, materialized, then swapped in by
     dynamic partition overwrite.
     """
     spark = source.sparkSession
+    source = materialize(source)
+    if not source.groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
+        raise ValueError(f"the source repeats a key of {', '.join(keys)}")
     target = spark.table(table)
     partition_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    for name in partition_cols:
+        values = [row[0] for row in source.select(name).distinct().collect()]  # no more than the table has partitions
+        target = target.where(F.col(name).isin([v for v in values if v is not None])
+                              | (F.col(name).isNull() if None in values else F.lit(False)))
     if partition_cols:
         touched = source.select(*partition_cols).distinct()
         scope = target.join(touched, _key_match(target, touched, partition_cols), "left_semi")

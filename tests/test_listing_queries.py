@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import oracle
 from flagstone.operators import versions as V
 from flagstone.plans import keyword_tagging as K, listings as L, storage as S, texts as X
+from flagstone.sources.listing_log import scan_listing_log
 
 CHECKS = [
     (L.max_version, L.MAX_VERSION_SQL), (L.latest_versions, L.LATEST_VERSIONS_SQL),
@@ -131,3 +132,23 @@ def test_lookup_long_list_and_frame(spark, sf001):
     assert V.lookup_listings(log, "mls-harbor", ids).count() == short
     frame = spark.createDataFrame([(i,) for i in ids], "listing_id string")
     assert V.lookup_listings(log, "mls-harbor", frame).count() == short
+
+
+def test_same_rows_in_every_session_time_zone(spark, sf0001):
+    zone, seen = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            seen.append([sorted(map(str, query(spark, sf0001).select(F.to_json(F.struct("*"))).collect()))
+                         for query in (L.filter_feed, L.current_listings, L.feed_lag_report)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] == seen[1] == seen[2] and all(seen[0])
+
+
+def test_one_file_with_other_types_is_an_error(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/listing_versions.parquet").limit(5)
+    log.coalesce(1).write.parquet(str(tmp_path / "log"))
+    log.withColumn("change_id", F.col("change_id").cast("int")).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    with pytest.raises(Exception, match="(?i)merge|mismatch"):
+        scan_listing_log(spark, str(tmp_path / "log")).count()

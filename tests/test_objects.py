@@ -57,6 +57,11 @@ def test_copy_statuses_and_rerun(spark, tmp_path):
         assert None not in out
     with open(os.path.join(target, "a", "1.jpg"), "rb") as f:
         assert f.read() == b"xxxx"
+    with open(os.path.join(store, "media", "a", "1.jpg"), "wb") as f:
+        f.write(b"yyyy")  # other bytes of the same size
+    OB.copy_objects(manifest, inventory, store, target, "s3://copy/").collect()
+    with open(os.path.join(target, "a", "1.jpg"), "rb") as f:
+        assert f.read() == b"yyyy"
 
 
 def test_put_objects(spark, tmp_path):

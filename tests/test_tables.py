@@ -62,6 +62,14 @@ def test_replace_partitions_and_merge(spark, tmp_path):
         assert rows == [(0, "null key"), (1, "updated"), (4, "new"), (5, "added")]
 
 
+def test_merge_refuses_repeated_keys(spark, tmp_path):
+    table = name()
+    TB.overwrite_table(spark.createDataFrame([(1, "a", "x")], SCHEMA), table, ["feed"], str(tmp_path / "t"))
+    with pytest.raises(ValueError, match="repeats a key"):
+        TB.merge_into(table, spark.createDataFrame([(1, "a", "y"), (1, "a", "z")], SCHEMA), ["feed", "id"])
+    assert [r.value for r in spark.table(table).collect()] == ["x"]
+
+
 def test_replace_keys_empties_partitions(spark, tmp_path):
     table = name()
     a = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "b", "z")], SCHEMA)

@@ -62,10 +62,23 @@ class ByteBpe:
         #: Rank of the merge of two ids, and the id it makes.
         self.merge = {(id_of[as_bytes[a]], id_of[as_bytes[b]]): (rank, id_of[as_bytes[a] + as_bytes[b]])
                       for rank, (a, b) in enumerate(merges)}
-        # tokens that merging their own bytes gives back; only these may be guessed
-        self.guess = {token: i for token, i in id_of.items() if self.merged(token) == [i]}
+        table = np.array([(a, b, made, rank) for (a, b), (rank, made) in self.merge.items()], np.int64).reshape(-1, 4)
+        table = table[np.lexsort((table[:, 1], table[:, 0]))]
+        self.codes, self.ranks = table[:, 0] * size + table[:, 1], table[:, 3]
+        #: Rank of the merge that makes each id (-1: a single byte), and the two ids that it joins.
+        self.made, self.parts = np.full(size, -1), np.zeros((size, 2), np.int64)
+        # tokens that merging their own bytes gives back, short ones first; only these may be guessed
+        own = np.zeros(size, bool)
+        own[[i for token, i in id_of.items() if len(token) == 1]] = True
+        length = np.array([len(token) for token in self.bytes_of])[table[:, 2]]
+        for n in np.unique(length):
+            left, right, made, rank = table[length == n].T
+            good = own[left] & own[right]
+            good[good] = self.apart(left[good], right[good], joined=True)
+            own[made[good]], self.made[made[good]] = True, rank[good]
+            self.parts[made[good]] = np.stack((left[good], right[good]), axis=1)
+        self.guess = {token: i for token, i in id_of.items() if own[i]}
         self.longest = max(map(len, self.guess))
-        self.pairs = np.zeros(0, np.int64)  # pairs tested so far, sorted, with the outcome in the lowest bit
         self.words = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.letters = letters
         self.chunks = ChunkIds(self._encode, self._shorter)
@@ -99,15 +112,32 @@ class ByteBpe:
             at = stop
         return ids
 
-    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of ids: does merging their joint bytes give the two again?"""
-        pair = left.astype(np.int64) * self.size + right
-        new = np.setdiff1d(pair, self.pairs >> 1)
-        if len(new):
-            tested = [p << 1 | (self.merged(self.bytes_of[p // self.size] + self.bytes_of[p % self.size])
-                                == [p // self.size, p % self.size]) for p in new.tolist()]
-            self.pairs = np.sort(np.concatenate((self.pairs, np.array(tested, np.int64))))
-        return (self.pairs[np.searchsorted(self.pairs, pair << 1)] & 1).astype(bool)
+    def apart(self, left: np.ndarray, right: np.ndarray, joined: bool = False) -> np.ndarray:
+        """For pairs of ids: does merging their joint bytes give the two again?
+
+        All pairs are tested at once.  The merges that made the two ids are
+        taken back, latest first.  The pair fails if the ids that then touch
+        would merge before they become part of something longer.  ``joined``
+        leaves out the merge of the two ids themselves.
+        """
+        good, at = np.ones(len(left), bool), np.arange(len(left))
+        never = len(self.bytes_of) + len(self.merge)
+        left_until, right_until = np.full((2, len(left)), never)
+        while len(at):
+            code = left * self.size + right
+            place = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            rank = np.where((self.codes[place] == code) & (not joined), self.ranks[place], never)
+            joined = False
+            # equal merges go from left to right
+            crossed = (rank < left_until) & (rank <= right_until)
+            good[at[crossed]] = False
+            go = ~crossed & ((self.made[left] >= 0) | (self.made[right] >= 0))
+            at, left, right, left_until, right_until = (x[go] for x in (at, left, right, left_until, right_until))
+            first, second = self.made[left], self.made[right]
+            back = first > second
+            left_until, right_until = np.where(back, first, left_until), np.where(back, right_until, second)
+            left, right = np.where(back, self.parts[left, 1], left), np.where(back, right, self.parts[right, 0])
+        return good
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Ids of each word; a word is a match of the tokenizer's split pattern."""

@@ -51,7 +51,6 @@ class ByteBpe:
         self.added_split = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         id_of = {as_bytes[token]: i for token, i in model["vocab"].items() if token in as_bytes}
-        self.id_of = id_of
         size = 1 + max([*model["vocab"].values(), *self.added.values()])
         self.size = size
         self.bytes_of = [b""] * size
@@ -59,17 +58,18 @@ class ByteBpe:
             self.bytes_of[i] = token
         for token, i in self.added.items():
             self.bytes_of[i] = token.encode()
-        #: Rank of the merge of two ids, and the id it makes.
-        self.merge = {(id_of[as_bytes[a]], id_of[as_bytes[b]]): (rank, id_of[as_bytes[a] + as_bytes[b]])
-                      for rank, (a, b) in enumerate(merges)}
-        table = np.array([(a, b, made, rank) for (a, b), (rank, made) in self.merge.items()], np.int64).reshape(-1, 4)
+        #: Merges by their two ids, and the id that each rank makes.
+        table = np.array([(id_of[as_bytes[a]], id_of[as_bytes[b]], id_of[as_bytes[a] + as_bytes[b]], rank)
+                          for rank, (a, b) in enumerate(merges)], np.int64).reshape(-1, 4)
+        self.result, self.never = table[:, 2], len(merges)
         table = table[np.lexsort((table[:, 1], table[:, 0]))]
         self.codes, self.ranks = table[:, 0] * size + table[:, 1], table[:, 3]
         #: Rank of the merge that makes each id (-1: a single byte), and the two ids that it joins.
         self.made, self.parts = np.full(size, -1), np.zeros((size, 2), np.int64)
         # tokens that merging their own bytes gives back, short ones first; only these may be guessed
+        self.single = np.array([id_of[bytes([b])] for b in range(256)])
         own = np.zeros(size, bool)
-        own[[i for token, i in id_of.items() if len(token) == 1]] = True
+        own[self.single] = True
         length = np.array([len(token) for token in self.bytes_of])[table[:, 2]]
         for n in np.unique(length):
             left, right, made, rank = table[length == n].T
@@ -83,23 +83,48 @@ class ByteBpe:
         self.letters = letters
         self.chunks = ChunkIds(self._encode, self._shorter)
 
-    def merged(self, word: bytes) -> list[int]:
-        """Exact merging: the neighbours of lowest rank become one, leftmost first, until none can."""
-        ids = [self.id_of[word[k:k + 1]] for k in range(len(word))]
-        while len(ids) > 1:
-            rank, made = min((self.merge.get(pair, (np.inf, 0)) for pair in zip(ids, ids[1:])))
-            if rank == np.inf:
-                break
-            out, k = [], 0
-            while k < len(ids):
-                if k + 1 < len(ids) and self.merge.get((ids[k], ids[k + 1]), (None,))[0] == rank:
-                    out.append(made)
-                    k += 2
-                else:
-                    out.append(ids[k])
-                    k += 1
-            ids = out
-        return ids
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each two ids, ``never`` where there is none."""
+        code = left * self.size + right
+        place = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        return np.where(self.codes[place] == code, self.ranks[place], self.never)
+
+    def merged(self, words: list[bytes]) -> list[list[int]]:
+        """Exact merging of all words at once.
+
+        In each round every word's neighbours of lowest rank become one, from
+        left to right.  A word whose neighbours can't merge is done.
+        """
+        if not words:
+            return []
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        ids, word = self.single[np.frombuffer(b"".join(words), np.uint8)], np.repeat(np.arange(len(words)), length)
+        rank = np.append(self.rank_of(ids[:-1], ids[1:]), self.never)
+        rank[np.cumsum(length) - 1] = self.never
+        done = []
+        while len(ids):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
+            go = lowest < self.never
+            done.append((word[~go], ids[~go]))
+            ids, word, rank, lowest = ids[go], word[go], rank[go], lowest[go]
+            at = np.flatnonzero(rank == lowest)
+            # of equal merges that overlap, every second one counts
+            number = np.arange(len(at))
+            start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, number, 0))
+            at = at[(number - start) % 2 == 0]
+            ids[at] = self.result[rank[at]]
+            stay = np.ones(len(ids), bool)
+            stay[at + 1] = False
+            ids, word, rank = ids[stay], word[stay], rank[stay]
+            at -= np.arange(len(at))
+            near = np.concatenate((at, at[at > 0] - 1))
+            after = np.minimum(near + 1, len(ids) - 1)
+            inside = (after > near) & (word[after] == word[near])
+            rank[near] = np.where(inside, self.rank_of(ids[near], ids[after]), self.never)
+        word, ids = (np.concatenate(x) for x in zip(*done))
+        flat, ends = ids[np.argsort(word, kind="stable")].tolist(), np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return [flat[start:end] for start, end in zip([0, *ends], ends)]
 
     def guessed(self, word: bytes) -> list[int]:
         """The longest token that fits, from left to right."""
@@ -121,12 +146,9 @@ class ByteBpe:
         leaves out the merge of the two ids themselves.
         """
         good, at = np.ones(len(left), bool), np.arange(len(left))
-        never = len(self.bytes_of) + len(self.merge)
-        left_until, right_until = np.full((2, len(left)), never)
+        left_until, right_until = np.full((2, len(left)), self.never)
         while len(at):
-            code = left * self.size + right
-            place = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-            rank = np.where((self.codes[place] == code) & (not joined), self.ranks[place], never)
+            rank = np.full(len(at), self.never) if joined else self.rank_of(left, right)
             joined = False
             # equal merges go from left to right
             crossed = (rank < left_until) & (rank <= right_until)
@@ -147,8 +169,9 @@ class ByteBpe:
         owner = np.repeat(np.arange(len(words)), length)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         wrong = inner[~self.apart(flat[inner], flat[inner + 1])]
-        for k in np.unique(owner[wrong]).tolist():
-            guesses[k] = self.merged(words[k])
+        failed = np.unique(owner[wrong]).tolist()
+        for k, ids in zip(failed, self.merged([words[k] for k in failed])):
+            guesses[k] = ids
         return guesses
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:

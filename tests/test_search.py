@@ -64,6 +64,25 @@ def test_similar_points_exclude_self(spark):
     assert sorted(got["p0"])[0][1] == "dup"
 
 
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(17)
+    vectors = rng.normal(size=(5, 33)).astype(np.float32).tolist()
+    points = [(f"p{i:03d}", vectors[i * 7 % 5]) for i in range(301)]
+    pdf = spark.createDataFrame(points, "pid string, vector array<float>")
+    qdf = spark.createDataFrame([(f"q{i}", v, 70) for i, v in enumerate(vectors)], "qid string, vector array<float>, k int")
+    for blocks in (50, 1000):
+        got = {}
+        for r in VS.top_k(qdf, pdf, points_per_block=blocks).collect():
+            got.setdefault(r.qid, []).append((r.rank, r.pid, r.score))
+        for i, vector in enumerate(vectors):
+            equal = [p for p, v in points if v == vector]
+            ranked = sorted(got[f"q{i}"])
+            assert [p for _, p, _ in ranked[:len(equal)]] == equal
+            assert len({s for _, _, s in ranked[:len(equal)]}) == 1
+            rest = [(-s, p) for _, p, s in ranked[len(equal):]]
+            assert rest == sorted(rest) and len(ranked) == 70
+
+
 def test_search_and_similar_listings_match_sql(spark, sf001):
     con = oracle.duckdb_views(sf001)
     oracle.assert_same(S.search_listings(spark, sf001), con, S.SEARCH_LISTINGS_SQL, digits=6)

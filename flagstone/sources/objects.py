@@ -7,13 +7,16 @@ to ``<root>/bucket/key``.  All object I/O runs in executor tasks through
 
 A remote store records the content type as object metadata.  pyarrow's
 local filesystem drops metadata, so a local store keeps it in the
-``user.content_type`` extended attribute where the file system allows.
+``user.content_type`` extended attribute; where the file system has none,
+storing an object with a content type fails.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -24,6 +27,7 @@ from flagstone.functions.paths import SCHEME, object_bucket, object_prefix
 
 LIST_SCHEMA = "path string, is_dir boolean, size_bytes long"
 CONTENT_TYPE_ATTR = "user.content_type"
+LOG = logging.getLogger(__name__)
 
 
 def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
@@ -35,6 +39,28 @@ def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), os.path.abspath(local).rstrip("/")
 
 
+def _content_type(fs: pafs.FileSystem, path: str) -> str | None:
+    if isinstance(fs, pafs.LocalFileSystem):
+        if CONTENT_TYPE_ATTR not in os.listxattr(path):
+            return None
+        return os.getxattr(path, CONTENT_TYPE_ATTR).decode("utf-8")
+    with fs.open_input_stream(path) as stored:
+        return (stored.metadata() or {}).get(b"Content-Type", b"").decode("utf-8") or None
+
+
+@contextmanager
+def _writing(fs: pafs.FileSystem, path: str, content_type: str | None):
+    """A stream into a new object of the given content type; a type that can't be kept is an error."""
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path, metadata={"Content-Type": content_type} if content_type else None) as out:
+        yield out
+    if isinstance(fs, pafs.LocalFileSystem):
+        if content_type:
+            os.setxattr(path, CONTENT_TYPE_ATTR, content_type.encode("utf-8"))
+        elif CONTENT_TYPE_ATTR in os.listxattr(path):
+            os.removexattr(path, CONTENT_TYPE_ATTR)
+
+
 def _list_level(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, _ = filesystem(root)
@@ -95,9 +121,8 @@ def _copy_task(store_root: str, target_root: str):
                 if src_info.type != pafs.FileType.File:
                     statuses.append("missing")
                     continue
-                parent = target.rsplit("/", 1)[0]
-                dst_fs.create_dir(parent, recursive=True)
-                with src_fs.open_input_stream(source) as src, dst_fs.open_output_stream(target) as dst:
+                kind = _content_type(src_fs, source)
+                with src_fs.open_input_stream(source) as src, _writing(dst_fs, target, kind) as dst:
                     while True:
                         chunk = src.read(1 << 20)
                         if not chunk:
@@ -114,7 +139,8 @@ def copy_objects(manifest: DataFrame, inventory: DataFrame, store_root: str, tar
 
     One row per distinct non-null ``source_path``: 'invalid' unless it is
     ``s3://bucket/key``; 'missing' when the inventory has no such object;
-    otherwise 'copied', over whatever the target held before.
+    otherwise 'copied' with its content type, over whatever the target held
+    before.  The number of rows of each status is logged.
     ``target_path`` is set for copied rows only.
     """
     paths = manifest.where(F.col("source_path").isNotNull()).select("source_path").distinct()
@@ -137,7 +163,9 @@ def copy_objects(manifest: DataFrame, inventory: DataFrame, store_root: str, tar
         "source_path",
         F.when(F.col("status") == "copied", F.concat(F.lit(target_prefix), F.col("key"))).alias("target_path"),
         "status")
-    return done.unionByName(others)
+    copies = done.unionByName(others)
+    LOG.info("copies: %s", dict(map(tuple, outcome_counts(copies).collect())))
+    return copies
 
 
 def outcome_counts(copies: DataFrame) -> DataFrame:
@@ -145,14 +173,6 @@ def outcome_counts(copies: DataFrame) -> DataFrame:
     return copies.groupBy("status").agg(F.count(F.lit(1)).alias("objects"))
 
 
-def _set_content_type(fs: pafs.FileSystem, path: str, content_type: str) -> None:
-    if isinstance(fs, pafs.LocalFileSystem):
-        try:
-            os.setxattr(path, CONTENT_TYPE_ATTR, content_type.encode("utf-8"))
-        except OSError:
-            pass
-
-
 def store_key(path: str) -> str:
     """Location of an object path inside a store root: ``s3://bucket/key`` -> ``bucket/key``."""
     if path.startswith(SCHEME):
@@ -163,14 +183,7 @@ def store_key(path: str) -> str:
 def content_type_of(store_root: str, path: str) -> str | None:
     """Content type recorded for a stored object, if any."""
     fs, base = filesystem(store_root)
-    target = f"{base}/{store_key(path)}"
-    if isinstance(fs, pafs.LocalFileSystem):
-        try:
-            return os.getxattr(target, CONTENT_TYPE_ATTR).decode("utf-8")
-        except OSError:
-            return None
-    with fs.open_input_stream(target) as f:
-        return (f.metadata() or {}).get(b"Content-Type", b"").decode("utf-8") or None
+    return _content_type(fs, f"{base}/{store_key(path)}")
 
 
 def _put_task(store_root: str):
@@ -179,14 +192,9 @@ def _put_task(store_root: str):
         for batch in batches:
             sizes = []
             for path, content, ctype in zip(batch["path"], batch["content"], batch["content_type"]):
-                target = f"{base}/{store_key(path)}"
-                fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 data = bytes(content)
-                metadata = {"Content-Type": ctype} if isinstance(ctype, str) else None
-                with fs.open_output_stream(target, metadata=metadata) as out:
+                with _writing(fs, f"{base}/{store_key(path)}", ctype if isinstance(ctype, str) else None) as out:
                     out.write(data)
-                if isinstance(ctype, str):
-                    _set_content_type(fs, target, ctype)
                 sizes.append(len(data))
             yield pd.DataFrame({"path": batch["path"], "written": True,
                                 "size_bytes": pd.array(sizes, dtype="Int64")})

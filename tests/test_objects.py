@@ -76,4 +76,11 @@ def test_put_objects(spark, tmp_path):
                    "s3://m/x/none": (False, None), "s3://m/x/twice": (True, 2)}
     with open(os.path.join(store, "m", "x", "a b.bin"), "rb") as f:
         assert f.read() == b"abc"
-    assert OB.content_type_of(store, "s3://m/x/a b.bin") in ("image/png", None)
+    assert OB.content_type_of(store, "s3://m/x/a b.bin") == "image/png"
+    assert OB.content_type_of(store, "s3://m/x/empty") is None
+    # a copy has the content type of its source
+    target = str(tmp_path / "target")
+    inventory = spark.createDataFrame([("m", "x/a b.bin")], "bucket string, object_key string")
+    copies = OB.copy_objects(blobs.select(F.col("path").alias("source_path")), inventory, store, target, "s3://copy/")
+    assert {(r.status, r.objects) for r in OB.outcome_counts(copies).collect()} == {("copied", 1), ("missing", 3)}
+    assert OB.content_type_of(target, "x/a b.bin") == "image/png"

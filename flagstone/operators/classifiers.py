@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flagstone.functions.replies import parse_boolean
 from flagstone.operators.keywords import DEFAULT_RULES, classify_keywords
+from flagstone.sources.tables import materialize
 
 REPLY_TOKEN_CAP = 300
 
@@ -55,10 +57,20 @@ def ask_chat_model(df: DataFrame, client_factory: Callable[[], ChatClient],
     return source.mapInPandas(call, schema)
 
 
+def classify_llm(prompts: DataFrame, client_factory: Callable[[], ChatClient],
+                 partitions: int | None = None) -> DataFrame:
+    """Add each prompt's ``reply_text`` and ``feature_value``, true exactly for the reply 'True'.
+
+    The replies are stored at once, so later actions on the result don't ask again.
+    """
+    replied = materialize(ask_chat_model(prompts, client_factory, partitions))
+    return replied.withColumn("feature_value", parse_boolean(F.col("reply_text")))
+
+
 def chat_classifier(client_factory: Callable[[], ChatClient], partitions: int | None = None
                     ) -> Callable[[DataFrame], DataFrame]:
     """Classifier that asks a chat model and reads 'True' as true, anything else false."""
     def classify(df: DataFrame) -> DataFrame:
         replied = ask_chat_model(df, client_factory, partitions)
-        return replied.withColumn("value", F.col("reply_text").eqNullSafe(F.lit("True")))
+        return replied.withColumn("value", parse_boolean(F.col("reply_text")))
     return classify

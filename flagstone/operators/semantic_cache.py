@@ -138,7 +138,7 @@ def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Clas
 
     ``rows`` needs ``text``, ``prompt`` and a unique long ``arrival``; other
     columns pass through.  ``entries`` needs ``entry_id, text, value,
-    created_at``.  ``classify`` maps a frame with ``prompt`` to the same frame
+    created_at``, where created_at may be anything that sorts by age.  ``classify`` maps a frame with ``prompt`` to the same frame
     with a boolean ``value``; it only ever sees the misses, one row each.
     """
     checkpoint_dir(rows.sparkSession)

@@ -22,13 +22,18 @@ from flagstone.operators.keywords import classify_keywords
 from flagstone.operators.tags import flag_map, tag_list
 from flagstone.operators.text_similarity import similarity_join, text_id
 from flagstone.plans.listings import (DEFAULT_CUTOFF, DEFAULT_FEED, arrival_key, listing_log)
-from flagstone.plans.texts import flag_config
+from flagstone.plans.texts import flag_config, union_all
 from flagstone.operators import ranking
 from flagstone.session import data_table
 
 DECISION_COLUMNS = (V.PROVIDER, V.LISTING_ID, "flag", "feature_text", "feature_value",
                     "is_cache_hit", "similarity_score")
 SWEEP_THRESHOLDS = (0.80, 0.85, 0.90, 0.95, 0.99)
+DECISION_SCHEMA = ("lp_provider_id string, listing_id string, lp_listing_id string, change_id long, arrival long, "
+                   "flag string, feature_text string, prompt string, feature_value boolean, is_cache_hit boolean, "
+                   "similarity_score double")
+ENTRY_SCHEMA = ("entry_id string, flag string, feature_text string, feature_value boolean, vector array<float>, "
+                "created_at timestamp_ntz, config_version int, batch_id long, arrival long")
 
 
 def ranked_current(log: DataFrame, feed: str | None, cutoff) -> DataFrame:
@@ -71,10 +76,7 @@ def decision_frame(results: dict[str, SC.CacheDecisions]) -> DataFrame:
                                  F.lit(name).alias("flag"), F.col("text").alias("feature_text"),
                                  "prompt", "feature_value", "is_cache_hit", "similarity_score")
               for name, r in results.items()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return union_all(frames, DECISION_SCHEMA)
 
 
 def _inputs(spark: SparkSession, data_dir: str, feed: str | None, cutoff):
@@ -124,7 +126,7 @@ def cache_stats(spark: SparkSession, data_dir: str, feed: str = DEFAULT_FEED,
 
 def new_cache_entries(results: dict[str, SC.CacheDecisions], flags: Sequence[FL.FlagConfig],
                       run_time: dt.datetime, batch_id: int | None = None) -> DataFrame:
-    """Cache rows one run appends: one per miss, with a name-based id."""
+    """Cache rows one run appends: one per miss, with a name-based id and the arrival of its row."""
     versions = {f.flag: f.config_version for f in flags}
     frames = []
     for name, r in results.items():
@@ -135,11 +137,9 @@ def new_cache_entries(results: dict[str, SC.CacheDecisions], flags: Sequence[FL.
             F.lit(None).cast("array<float>").alias("vector"),
             V.cutoff_literal(run_time).alias("created_at"),
             F.lit(versions[name]).cast("int").alias("config_version"),
-            F.lit(batch_id).cast("long").alias("batch_id")))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.col("first_arrival").alias("arrival")))
+    return union_all(frames, ENTRY_SCHEMA)
 
 
 def store_cache_entries(spark: SparkSession, data_dir: str, feed: str = DEFAULT_FEED,

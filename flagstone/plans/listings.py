@@ -292,9 +292,14 @@ def split_listing_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_listing_log(spark: SparkSession, data_dir: str,
-                         quarantine_path: str | None = None) -> DataFrame:
-    """Quarantined versions with their reasons; written to ``quarantine_path`` if given."""
-    _, quarantine = split_listing_log(listing_log(spark, data_dir))
+                         quarantine_path: str | None = None, usable_path: str | None = None) -> DataFrame:
+    """Quarantined versions with their reasons; written to ``quarantine_path`` if given.
+
+    ``usable_path`` gets the other rows of the log, unchanged.
+    """
+    usable, quarantine = split_listing_log(listing_log(spark, data_dir))
+    if usable_path is not None:
+        usable.write.mode("overwrite").parquet(usable_path)
     if quarantine_path is not None:
         quarantine.write.mode("overwrite").parquet(quarantine_path)
         quarantine = spark.read.parquet(quarantine_path)

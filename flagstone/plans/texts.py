@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +83,14 @@ def render_prompt(spark: SparkSession, data_dir: str, feed: str = DEFAULT_FEED,
     parts = [current.select(V.PROVIDER, V.LISTING_ID, F.lit(f.flag).alias("flag"),
                             TX.render_template(current, f.prompt_template).alias("prompt"))
              for f in FL.enabled_flags(FL.load_flags(flag_config(spark, data_dir)))]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts, "lp_provider_id string, listing_id string, flag string, prompt string")
+
+
+def union_all(frames: list[DataFrame], schema: str) -> DataFrame:
+    """The rows of all frames; without any frame, none in the given schema."""
+    if not frames:
+        return SparkSession.active().createDataFrame([], schema)
+    return functools.reduce(DataFrame.unionByName, frames)
 
 
 def point_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ features) are de-duplicated by change id with streaming state, so a
 re-delivery in any later micro-batch is ignored.  Each micro-batch is decided
 by the semantic cache in change-id order against the stored entries plus the
 misses of earlier batches only, then its misses and its tagged rows are
-written into partitions named by the batch id.  A replayed batch either
-finds its output already written and skips (no second classifier call) or
-recomputes the same rows and overwrites the same partitions.
+written into partitions named by the batch id.  A replayed batch finds its
+output already written and skips, or recomputes the same rows and overwrites
+the same partitions.  If it had stored its misses before it stopped, their
+answers are used again, so the classifier isn't asked twice.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from flagstone.functions import text as TX
 from flagstone.operators import flags as FL, semantic_cache as SC, versions as V
 from flagstone.operators.classifiers import keyword_classifier
-from flagstone.plans.cache_tagging import cache_entries, new_cache_entries
+from flagstone.plans.cache_tagging import new_cache_entries
+from flagstone.plans.texts import union_all
 from flagstone.sources.listing_log import LISTING_LOG_SCHEMA
 from flagstone.sources.tables import dynamic_partition_overwrite, materialize
 
 STREAM_BATCH = "stream_batch"
+ARRIVAL = "arrival"
 OUTPUT_SCHEMA = ("change_id bigint, lp_provider_id string, listing_id string, lp_listing_id string, "
                  "flag string, feature_value boolean, is_cache_hit boolean, similarity_score double, "
                  "batch_id bigint")
@@ -37,6 +40,21 @@ def eligible_rows(log: DataFrame, feed: str) -> DataFrame:
                      & (F.col(V.STATUS) == F.lit(V.ACTIVE)) & V.any_nonempty(V.DOORMAN_FIELDS))
 
 
+def stream_entries(cache: DataFrame, flag: str) -> DataFrame:
+    """A flag's entries by age: stored ones by creation, then those of the stream by arrival."""
+    return cache.where(F.col("flag") == flag).select(
+        "entry_id", F.col("feature_text").alias("text"), F.col("feature_value").alias("value"),
+        F.struct(F.coalesce(ARRIVAL, F.lit(-1)).alias(ARRIVAL), "created_at").alias("created_at"))
+
+
+def remembering(classify: Callable[[DataFrame], DataFrame], answers: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The classifier, asked only about texts that have no answer in ``answers`` (``text, value``)."""
+    def run(misses: DataFrame) -> DataFrame:
+        new = classify(misses.join(answers, "text", "left_anti")).select(*misses.columns, "value")
+        return new.unionByName(misses.join(answers, "text"))
+    return run
+
+
 class StreamTagger:
     """foreachBatch sink: cache decisions per micro-batch, exactly-once outputs."""
 
@@ -61,8 +79,9 @@ class StreamTagger:
         rows = materialize(batch)
         if rows.isEmpty():
             return
-        cache = spark.table(self.cache_table).where(
-            F.col(STREAM_BATCH).isNull() | (F.col(STREAM_BATCH) < F.lit(batch_id)))
+        entries = spark.table(self.cache_table)
+        cache = entries.where(F.col(STREAM_BATCH).isNull() | (F.col(STREAM_BATCH) < F.lit(batch_id)))
+        answered = entries.where(F.col(STREAM_BATCH) == batch_id)
         outputs, results = [], {}
         for flag in self.flags:
             cache_rows = rows.select(
@@ -70,17 +89,16 @@ class StreamTagger:
                 F.col(V.CHANGE_ID).alias("arrival"),
                 TX.feature_text(rows, flag.relevant_fields).alias("text"),
                 TX.render_template(rows, flag.prompt_template).alias("prompt"))
-            result = SC.decide(cache_rows, cache_entries(cache, flag.flag),
-                               flag.similarity_threshold, self.classify)
+            answers = answered.where(F.col("flag") == flag.flag).select(
+                F.col("feature_text").alias("text"), F.col("feature_value").alias("value"))
+            result = SC.decide(cache_rows, stream_entries(cache, flag.flag), flag.similarity_threshold,
+                               remembering(self.classify, answers))
             results[flag.flag] = result
             outputs.append(result.decisions.select(
                 V.CHANGE_ID, V.PROVIDER, V.LISTING_ID, V.LISTING_KEY, F.lit(flag.flag).alias("flag"),
                 "feature_value", "is_cache_hit", "similarity_score",
                 F.lit(batch_id).cast("long").alias("batch_id")))
-        tagged = outputs[0]
-        for part in outputs[1:]:
-            tagged = tagged.unionByName(part)
-        tagged = materialize(tagged)
+        tagged = materialize(union_all(outputs, OUTPUT_SCHEMA))
         entries = materialize(new_cache_entries(results, self.flags,
                                                 dt.datetime.now().replace(microsecond=0), batch_id)
                               .withColumn(STREAM_BATCH, F.lit(batch_id).cast("long")))
@@ -106,8 +124,8 @@ def start(spark: SparkSession, source_path: str, checkpoint_path: str, tagger: S
 def create_cache_table(spark: SparkSession, stored: DataFrame, table: str, path: str) -> None:
     """A cache table partitioned by stream batch, starting from the stored entries.
 
-    Stored entries carry no stream batch (null); each micro-batch appends its
-    misses under its own batch id.
+    Stored entries carry no stream batch and no arrival (null); each
+    micro-batch appends its misses under its own batch id.
     """
-    (stored.withColumn(STREAM_BATCH, F.lit(None).cast("long"))
+    (stored.withColumn(ARRIVAL, F.lit(None).cast("long")).withColumn(STREAM_BATCH, F.lit(None).cast("long"))
      .write.format("parquet").partitionBy(STREAM_BATCH).option("path", path).saveAsTable(table))

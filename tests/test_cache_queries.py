@@ -1,9 +1,12 @@
 """Cache reports at the smallest scale against the sequential loop."""
 
+import datetime as dt
+
 import oracle
 import sequential_cache as SQ
 from pyspark.sql import functions as F
 
+from flagstone.operators.classifiers import ChatClient, classify_llm
 from flagstone.operators import flags as FL
 from flagstone.plans import cache_tagging as CT
 from flagstone.plans.listings import listing_log
@@ -62,3 +65,22 @@ def test_cache_lookup_and_approx(spark, sf001):
 def test_similar_text_pairs_sql(spark, sf0001):
     con = oracle.duckdb_views(sf0001)
     oracle.assert_same(CT.similar_text_pairs(spark, sf0001), con, CT.SIMILAR_TEXT_PAIRS_SQL)
+
+
+def test_chat_model_is_asked_once_per_row(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counting(ChatClient):
+        def reply(self, prompt, max_tokens=300):
+            calls.add(1)
+            return {"a": "True", "b": "true"}.get(prompt, "False")
+
+    prompts = spark.createDataFrame([(p,) for p in "abc"], "prompt string")
+    answered = classify_llm(prompts, Counting)
+    assert {r.prompt: r.feature_value for r in answered.collect()} == {"a": True, "b": False, "c": False}
+    assert answered.count() == 3 and calls.value == 3
+
+
+def test_no_flag_gives_empty_frames(spark):
+    assert CT.decision_frame({}).count() == 0
+    assert CT.new_cache_entries({}, [], dt.datetime(2024, 1, 1)).count() == 0

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import oracle
 import sequential_cache as SQ
@@ -71,3 +72,45 @@ def test_tag_stream_equals_sequential(spark, sf0001, tmp_path):
         assert got[k][:2] == v[:2] and abs(got[k][2] - v[2]) < 1e-9
     # A replayed batch writes nothing twice.
     assert spark.table(f"out_{tag}").count() == len(expected)
+
+
+def tagged_in_batches(spark, path, flags, stored, batches, classify):
+    """Answers by change id when the rows come in the given micro-batches."""
+    tag = uuid.uuid4().hex[:8]
+    TS.create_cache_table(spark, stored, f"cache_{tag}", f"{path}/cache_{tag}")
+    tagger = TS.StreamTagger(spark, flags, f"cache_{tag}", f"out_{tag}", f"{path}/out_{tag}", classify)
+    for number, batch in enumerate(batches):
+        tagger(batch, number)
+    return tagger, {r.change_id: r.feature_value for r in spark.table(f"out_{tag}").collect()}
+
+
+def test_ties_do_not_depend_on_batches_and_a_replay_does_not_ask_again(spark, sf0001, tmp_path):
+    stored = spark.read.parquet(f"{sf0001}/flag_cache.parquet").limit(0)
+    flag = FL.FlagConfig(flag="has_doorman", relevant_fields=["security_features"], similarity_threshold=0.7,
+                         prompt_template="{security_features}", enabled=True, declared_order=1, config_version=1)
+    log = spark.read.parquet(f"{sf0001}/listing_versions.parquet").limit(1).drop("change_id", "security_features")
+    # made-up features: the third text is equally similar to the first two, whose answers differ
+    words = [["a b c d"], ["a b e f"], ["a b c e"]]
+    rows = log.crossJoin(spark.createDataFrame(list(enumerate(words, 1)), "change_id long, security_features array<string>"))
+    calls = spark.sparkContext.accumulator(0)
+
+    def classify(misses):
+        def run(batches):
+            for batch in batches:
+                calls.add(len(batch))
+                yield batch.assign(value=batch["prompt"].str.contains("c d"))
+        return misses.mapInPandas(run, T.StructType([*misses.schema.fields, T.StructField("value", T.BooleanType())]))
+
+    part = lambda low, high: rows.where(F.col("change_id").between(low, high))
+    splits = [[part(1, 3)], [part(1, 2), part(3, 3)], [part(1, 1), part(2, 2), part(3, 3)]]
+    for split in splits:
+        tagger, got = tagged_in_batches(spark, tmp_path, [flag], stored, split, classify)
+        assert got == {1: True, 2: False, 3: True}
+    assert calls.value == 6
+    # a stop between the two writes leaves the misses of a batch without its output
+    tagger.output_table = f"out_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([], TS.OUTPUT_SCHEMA).write.partitionBy("batch_id").option(
+        "path", str(tmp_path / "again")).saveAsTable(tagger.output_table)
+    tagger(part(1, 1), 0)
+    assert spark.table(tagger.output_table).first().feature_value is True
+    assert calls.value == 6

@@ -18,17 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     now = store_table(edges.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = _state(now)
-    while True:
+    while not _settled(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _tied(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         tied = _tied(large)
         now = store_table(tied.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             tied.select("a", F.col("least").alias("b"))).where("a != b").distinct(), "edges")
-        before, state = state, _state(now)
-        if state == before:
-            roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            return roots.unionByName(now.select(F.col("a").alias("node"), F.col("b").alias("component")))
+    roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return roots.unionByName(now.select(F.col("a").alias("node"), F.col("b").alias("component")))
 
 
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -51,5 +48,9 @@ def _tied(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Is every ``a`` tied to one ``b`` only, and no ``b`` tied further?"""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("ties"), F.lit(0).alias("roots")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("ties"), F.lit(1).alias("roots")))
+    open_ends = ends.groupBy("node").agg(F.sum("ties").alias("ties"), F.max("roots").alias("roots")).where("ties + roots > 1 AND ties > 0")
+    return open_ends.agg(F.count(F.lit(1))).first()[0] == 0

@@ -45,6 +45,15 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _partition_cols(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _gathered(df: DataFrame, partition_cols: Sequence[str] | None) -> DataFrame:
+    """Bring rows of a partition together, so that it gets few files; large partitions stay split over tasks."""
+    return df.hint("rebalance", *[F.col(_quote(c)) for c in partition_cols]) if partition_cols else df
+
+
 def write_table(df: DataFrame, table: str, path: str | None = None,
                 partition_cols: Sequence[str] | None = None, mode: str = "append",
                 schema_evolution: bool = False, max_rows_by_file: int = 100_000,
@@ -63,7 +72,7 @@ def write_table(df: DataFrame, table: str, path: str | None = None,
         df = df.withColumns({c: F.col(c).cast(t) for c, t in dtype.items()})
     exists = spark.catalog.tableExists(table)
     if exists and partition_cols is None:
-        partition_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        partition_cols = _partition_cols(spark, table)
     if exists and mode in ("append", "overwrite_partitions"):
         table_columns = set(spark.table(table).columns)
         extra = [f for f in df.schema.fields if f.name not in table_columns]
@@ -76,11 +85,12 @@ def write_table(df: DataFrame, table: str, path: str | None = None,
     if exists and mode == "overwrite_partitions":
         with dynamic_partition_overwrite(spark):
             order = spark.table(table).columns
-            (df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in order])
+            (_gathered(df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in order]),
+                       _partition_cols(spark, table))
              .write.option("maxRecordsPerFile", max_rows_by_file).option("compression", compression)
              .insertInto(table, overwrite=True))
         return
-    writer = (df.write.mode("overwrite" if mode == "overwrite" else "append")
+    writer = (_gathered(df, partition_cols).write.mode("overwrite" if mode == "overwrite" else "append")
               .format("parquet")
               .option("maxRecordsPerFile", max_rows_by_file)
               .option("compression", compression))
@@ -107,7 +117,7 @@ def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] | N
     if df.isEmpty():
         return False
     data = materialize(df)
-    writer = data.write.mode("overwrite").format("parquet")
+    writer = _gathered(data, partition_cols).write.mode("overwrite").format("parquet")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     if path:
@@ -122,7 +132,7 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     order = spark.table(table).columns
     data = materialize(df.select(*order))
     with dynamic_partition_overwrite(spark):
-        data.write.insertInto(table, overwrite=True)
+        _gathered(data, _partition_cols(spark, table)).write.insertInto(table, overwrite=True)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -39,6 +39,19 @@ def test_write_table_options_and_schema_evolution(spark, tmp_path):
     assert result.count() == 60 and result.where(F.col("extra").isNull()).count() == 40
 
 
+def test_few_files_per_partition(spark, tmp_path):
+    table = name()
+    df = spark.range(400).selectExpr("id", "concat('f', id % 3) AS feed", "'x' AS value").repartition(16)
+
+    def files():
+        return [len(glob.glob(f"{folder}/*.parquet")) for folder in glob.glob(str(tmp_path / "t" / "feed=*"))]
+
+    TB.write_table(df, table, path=str(tmp_path / "t"), partition_cols=["feed"])
+    assert files() == [1, 1, 1]
+    TB.replace_partitions(df, table)
+    assert files() == [1, 1, 1] and spark.table(table).count() == 400
+
+
 def test_overwrite_skips_empty_input(spark, tmp_path):
     table = name()
     a = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], SCHEMA)

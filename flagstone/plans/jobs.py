@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +52,12 @@ def run_tagging(spark: SparkSession, log_path: str, flag_config: DataFrame, cach
     current = CT.ranked_current(scan, feed, cutoff)
     cache = spark.read.parquet(cache_path)
     results = CT.decide_flags(current, cache, enabled, classify)
-    tagged = materialize(CT.tag_frame(current, results, enabled).select(*scan.columns, TAGS))
     decisions = materialize(CT.decision_frame(results))
+    decided = {name: replace(r, decisions=decisions.where(F.col("flag") == name)) for name, r in results.items()}
+    tagged = materialize(CT.tag_frame(current, decided, enabled).select(*scan.columns, TAGS))
     stats = materialize(CT.hit_stats(decisions, [f.flag for f in all_flags]))
     entries = materialize(CT.new_cache_entries(results, enabled, run_time, batch_id))
-    wrote = overwrite_table(tagged, table, [V.PROVIDER], table_path)
+    wrote = overwrite_table(tagged, table, [V.PROVIDER], table_path, materialized=True)
     entries.select(*cache.columns).write.mode("append").parquet(cache_path)
     return TaggingRun(tagged=tagged, decisions=decisions, stats=stats, new_entries=entries, wrote=wrote)
 

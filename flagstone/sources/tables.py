@@ -108,15 +108,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] | None = None,
-                    path: str | None = None) -> bool:
+                    path: str | None = None, materialized: bool = False) -> bool:
     """Replace the whole table with ``df``; an empty ``df`` leaves it untouched.
 
-    The input is materialized first, so it may be derived from the table
-    itself.  Returns whether a write happened.
+    The input is materialized first, unless it already is, so it may be
+    derived from the table itself.  Returns whether a write happened.
     """
     if df.isEmpty():
         return False
-    data = materialize(df)
+    data = df if materialized else materialize(df)
     writer = _gathered(data, partition_cols).write.mode("overwrite").format("parquet")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

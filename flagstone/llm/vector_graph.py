@@ -3,7 +3,8 @@
 Vectors of a label are dealt to shards of bounded size.  Each shard gets a
 hierarchical graph, and every vector of the label is looked up in every shard.
 A sample of the look-ups is checked against a full scan of the shard; the beam
-is widened until the check passes.  Only pairs whose cosine in double
+is widened until the check passes.  Where too few look-ups have links to check,
+the shard is scanned in full.  Only pairs whose cosine in double
 precision reaches the threshold are links.
 """
 
@@ -143,13 +144,34 @@ class Graph:
         return self.search(queries, 0, start, beam, least, len(self.vectors)) >= least
 
 
-def audited(graph: Graph, queries: np.ndarray, least: float) -> int:
-    """The beam with which a sample of look-ups finds nearly all that a full scan finds; 0: only a full scan does."""
-    sample = queries[:: max(1, len(queries) // AUDITED)]
-    true = sample @ graph.vectors.T >= least
+def audited(graph: Graph, queries: np.ndarray, least: float, own: np.ndarray) -> int:
+    """The beam with which look-ups find nearly all that a full scan finds; 0: use the full scan.
+
+    ``own`` has each query's place in the graph, -1 if it isn't there.
+    Look-ups are drawn until AUDITED of them have a few links to other points,
+    which are the hardest to find; where fewer exist, nothing vouches for the
+    graph.  Every look-up weighs the same, and those with few and with many
+    links must pass on their own, so that dense groups can't hide lost pairs.
+    """
+    order, drawn, links, few = np.random.default_rng(1).permutation(len(queries)), [], [], 0
+    for at in range(0, len(order), BLOCK):
+        block = order[at:at + BLOCK]
+        true = queries[block] @ graph.vectors.T >= least
+        true[np.flatnonzero(own[block] >= 0), own[block][own[block] >= 0]] = False
+        count = true.sum(axis=1)
+        drawn.append(block[count > 0])
+        links.append(true[count > 0])
+        few += np.count_nonzero((count > 0) & (count <= NEIGHBOURS))
+        if few >= AUDITED:
+            break
+    else:
+        return 0
+    sample, true = queries[np.concatenate(drawn)], np.concatenate(links)
+    count = true.sum(axis=1)
     beam = 16
     while beam < len(graph.vectors):
-        if (graph.within(sample, least, beam) & true).sum() >= RECALL * true.sum():
+        recall = (graph.within(sample, least, beam) & true).sum(axis=1) / count
+        if all(recall[part].mean() >= RECALL for part in (count <= NEIGHBOURS, count > NEIGHBOURS) if part.any()):
             return beam
         beam *= 2
     return 0
@@ -202,7 +224,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float) -> DataFrame:
             return pd.DataFrame(columns=columns)
         *parts, ids = pickle.loads(graph["graph"].iloc[0])
         graph, queries, own = Graph(*parts), unit(asked["embedding"]), asked["point"].to_numpy()
-        beam, pairs, found = audited(graph, queries, least), [], np.zeros(len(own), np.int64)
+        order = np.argsort(ids[:, 0])
+        at = order[np.minimum(np.searchsorted(ids[:, 0], own, sorter=order), len(ids) - 1)]
+        beam = audited(graph, queries, least, np.where(ids[at, 0] == own, at, -1))
+        pairs, found = [], np.zeros(len(own), np.int64)
         for at in range(0, len(own), BLOCK):
             block = slice(at, at + BLOCK)
             hits = graph.within(queries[block], least, beam) if beam else queries[block] @ graph.vectors.T >= least

@@ -55,5 +55,23 @@ def test_links(spark, monkeypatch, shard):
     assert all(r.n_links == 0 and r.kept for i, r in got.items() if i in range(1000, 1006) or i == 1007)
 
 
+@pytest.mark.parametrize("pairs", [5, 300])
+def test_lost_pairs_fail_the_audit(monkeypatch, pairs):
+    """Look-ups that find a dense group, but not the pairs outside it, don't pass, be there few pairs or many."""
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(3000, 64))
+    vectors[:400] = vectors[0] + random.normal(size=(400, 64)) * 0.1
+    queries = np.concatenate((vectors[:400], vectors[400:400 + pairs] + random.normal(size=(pairs, 64)) * 0.1, random.normal(size=(2000, 64))))
+    vectors, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, queries))
+    graph = Graph.build(vectors)
+
+    def only_dense(self, queries, least, beam):
+        true = queries @ self.vectors.T >= least
+        return true & (true.sum(axis=1, keepdims=True) > 100)
+
+    monkeypatch.setattr(Graph, "within", only_dense)
+    assert vector_graph.audited(graph, queries, 0.93, np.full(len(queries), -1)) == 0
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], ROW), 0.93).count() == 0

@@ -123,18 +123,19 @@ class WordCosts(dict):
 def train_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, ContextTree]:
     """Context trees of the languages in ``lang``, from whole texts of a bounded sample.
 
-    Rows with null text or lang are left out.  The sample takes about
-    ``texts_per_language`` texts of each language by their hash, all texts of
-    a language that has fewer.
+    Rows with null text or lang are left out, and copies of a text count once.
+    The sample takes about ``texts_per_language`` distinct texts of each
+    language by their hash, all texts of a language that has fewer.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    sizes = rows.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    # counted by hash, so that only the sample's texts are shuffled
+    sizes = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages")
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

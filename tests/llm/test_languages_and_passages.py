@@ -39,6 +39,15 @@ def test_odd_texts_for_languages(spark):
     assert {(r.lang_pred, r.score) for r in none} == {("und", 0.0)}
 
 
+def test_copies_of_a_text_train_once(spark):
+    texts = [("der hund und die katze", "de"), ("ein haus am see", "de"), ("the dog and the cat", "en")]
+    once = train_languages(spark.createDataFrame(texts, "text string, lang string"), 2)
+    often = train_languages(spark.createDataFrame(texts * 500, "text string, lang string"), 2)
+    assert [*once] == [*often] == ["de", "en"]
+    for lang, tree in once.items():
+        assert all((a == b).all() for a, b in zip(tree.codes + tree.bits, often[lang].codes + often[lang].bits, strict=True))
+
+
 def plain(doc, benchmark, window):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), doc or ""))
     hit, items = set(), set()

@@ -2,8 +2,10 @@
 
 Everything here is built-in column functions.  Assignments, access keys and
 long hexadecimal strings are always reported.  Other long mixed strings are
-candidates: a value that several owners have is a widely copied example, a
-value that only one owner has is reported as ``owned``.
+candidates: a value that COPIED_OWNERS independent owners have is a widely
+copied example, any other is reported as ``owned``.  Owners are independent if
+they have the value in different documents; mirrors of one document, also
+slightly edited ones, count once.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ KINDS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     "owned": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+", 0, 20),
 }
+#: From so many independent owners on, a value is a widely copied example and not a live credential.
+COPIED_OWNERS = 10
+#: Minimum hashes of a document's word pairs; near-equal documents share most of them.
+SKETCH = 4
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value_start:int,hash:string>>"
 
 
@@ -44,6 +50,27 @@ def places(text: Column, kind: str) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(pairs, begin, step)["spans"]).otherwise(F.array().cast(SPAN))
 
 
+def sketch(text: Column) -> Column:
+    """SKETCH minimum hashes of the pairs of neighbouring words."""
+    words = F.split(F.lower(text), r"\s+")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    least = F.transform(pairs, lambda h: F.struct(*(F.xxhash64(h, F.lit(k)).alias(f"h{k}") for k in range(SKETCH))))
+    return F.array(*(F.array_min(least[f"h{k}"]) for k in range(SKETCH)))
+
+
+def independent_owners(spans: DataFrame) -> DataFrame:
+    """``hash, independent``: owners of each value, those with near-equal documents counted once.
+
+    Each owner stands with one document.  The lowest count over the minimum
+    hashes holds, so that in doubt a value is live.
+    """
+    each = spans.select("hash", "owner", F.posexplode("sketch").alias("k", "least"))
+    return (each.groupBy("hash", "owner", "k").agg(F.min("least").alias("least"))
+            .select("hash", "k", "least").distinct()
+            .groupBy("hash", "k").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("hash").agg(F.min("n").alias("independent")))
+
+
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Secrets of each document: ``doc_id, text_hash, spans`` sorted by start, then kind.
 
@@ -54,21 +81,25 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(owner).alias("owner"),
-                       F.col(repository).alias("repository"),
+                       F.col(repository).alias("repository"), text.alias("text"),
                        *(places(text, kind).alias(kind) for kind in KINDS))
     certain = F.concat("assign", "access", "hex")
     more = F.filter("owned", lambda x: ~F.exists(certain, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    rows = store_table(base.select("doc_id", "text_hash", "owner", "repository", F.concat(certain, more).alias("spans"))
+    rows = store_table(base.select("doc_id", "text_hash", "owner", "repository", F.concat(certain, more).alias("spans"),
+                                   F.when(F.size("owned") > 0, sketch(F.col("text"))).alias("sketch"))
                        .withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     spans = rows.select("row", "owner", "repository", F.explode("spans").alias("span"))
     shared = (spans.select("span.hash", "owner", "repository").distinct()
               .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
               .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
-    judged = spans.select("row", "span.*").join(shared, "hash").where((F.col("kind") != "owned") | (F.col("owners") == 1))
+    copied = independent_owners(rows.select("owner", "sketch", F.explode(F.filter("spans", lambda x: x["kind"] == "owned")).alias("span"))
+                                .select("span.hash", "owner", "sketch")).where(F.col("independent") >= COPIED_OWNERS)
+    judged = spans.select("row", "span.*").join(shared, "hash").join(
+        copied.select("hash", F.lit("owned").alias("kind")), ["hash", "kind"], "left_anti")
     listed = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         "start", "rank", "end", "kind", "value_start", "owners", "repositories"))).alias("spans"))
     none = F.array().cast(listed.schema["spans"].dataType)
-    return rows.drop("spans").join(listed, "row", "left").select(
+    return rows.drop("spans", "sketch").join(listed, "row", "left").select(
         "doc_id", "text_hash", F.coalesce("spans", none).alias("spans"))
 
 

@@ -1,8 +1,9 @@
 """Credentials in documents, and which of them look live by how many owners share them.
 
 Everything here is built-in column functions.  Assignments, access keys and
-long hexadecimal strings are always reported.  Other long mixed strings are
-candidates: a value that COPIED_OWNERS independent owners have is a widely
+long hexadecimal strings are always reported.  Other long strings are
+candidates if they look random, which words, dates, UUIDs and the paths, slugs
+and file names made of them don't: a value that COPIED_OWNERS independent owners have is a widely
 copied example, any other is reported as ``owned``.  Owners are independent if
 they have the value in different documents; mirrors of one document, also
 slightly edited ones, count once.
@@ -27,9 +28,18 @@ KINDS = {
 COPIED_OWNERS = 10
 #: Minimum hashes of a document's word pairs; near-equal documents share most of them.
 SKETCH = 4
+#: Parts of a long string that say nothing for a credential: UUIDs, words, dates, and plain pieces between separators.
+PLAIN = (r"(?<![A-Za-z0-9])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9])|[A-Z]?[a-z]{4,}|[0-9]{5,}"
+         r"|(?<![A-Za-z0-9])(?:[0-9]+|[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z0-9])|[+/_-]")
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value_start:int,hash:string>>"
 
 
+def looks_random(value: Column) -> Column:
+    """Is half of the value, or 20 characters of it, neither plain nor of few different signs?"""
+    rest = F.regexp_replace(value, PLAIN, "")
+    return (F.length(rest) >= F.least(F.lit(20), F.length(value) / 2)) & (F.size(F.array_distinct(F.split(rest, ""))) >= 8)
+
+
 def places(text: Column, kind: str) -> Column:
     """Spans of one kind by start, in code points, end exclusive, with the hash of the value."""
     pattern, group, least = KINDS[kind]
@@ -42,7 +52,8 @@ def places(text: Column, kind: str) -> Column:
         value = F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]
         span = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
                         end.alias("end"), (end - F.length(value)).alias("value_start"), F.sha2(value, 256).alias("hash"))
-        kept = F.when(F.length(value) >= least, F.array(span)).otherwise(F.array().cast(SPAN))
+        fits = F.length(value) >= least
+        kept = F.when(fits & looks_random(value) if kind == "owned" else fits, F.array(span)).otherwise(F.array().cast(SPAN))
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))

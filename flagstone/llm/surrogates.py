@@ -2,7 +2,8 @@
 
 Everything here is built-in column functions.  E-mail addresses, telephone,
 card and account numbers, IP addresses and names behind a title are found by
-pattern.  A keyed hash gives each distinct entity its replacement.  Before any
+pattern, and such names also where the same document has them without a title.
+A keyed hash gives each distinct entity its replacement.  Before any
 is used, replacements are checked against each other and against all real
 entities; those that collide are drawn again.
 """
@@ -18,32 +19,45 @@ from flagstone.llm.shared import store_table
 
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|господин"
+TITLE = rf"(?:{FEMALE}|{MALE}|Dr|Prof)"
+PARTICLE = "(?:van|von|vom|der|den|de|del|della|di|da|do|dos|du|la|le|ter|ten|zu|zum|al|el|bin|ibn|bint|af|av|y)"
+WORD = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]+"
+#: A word of a name with the initials and particles before it.
+PART = rf"(?:\p{{Lu}}\. ?)*(?:{PARTICLE}[ -])*(?!{TITLE}(?!\p{{L}})){WORD}"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "phone": r"(?<![\w+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+             r"|(?:\+|00)[1-9](?:[ ./-]?[0-9]|[ ]?\([0-9]{1,4}\)){6,14})(?![0-9])",
     "number": r"(?<![\w-])(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}"
               r"|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,7}|[0-9]{13,19})(?![\w-])",
-    "name": rf"(?<!\w)(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\w){TITLE}\.? {PART}(?:[ -]{PART})*",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: A name's word that stands alone.
+PLAIN = rf"(?<![\p{{L}}\p{{M}}0-9_]){WORD}"
+CAPITALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"]
 LATIN = ["ba", "da", "fe", "ga", "ka", "li", "ma", "ne", "po", "ra", "si", "to", "va", "wi", "ze", "lo"]
 CYRILLIC = ["ба", "да", "фе", "га", "ка", "ли", "ма", "не", "по", "ра", "си", "то", "ва", "ви", "зе", "ло"]
 
 
+def untitled(mention: Column) -> Column:
+    return F.regexp_replace(mention, r"^\p{L}+\.? ", "")
+
+
 def entities(mention: Column) -> Column:
     """The entities in a mention, as kind and normal form: each word of a name, else the whole."""
     one = lambda kind, form: F.array(F.struct(F.lit(kind).alias("kind"), form.alias("form")))
     digits = F.regexp_replace(mention, "[^0-9]", "")
     gender = F.when(mention.rlike(f"^(?:{FEMALE})[. ]"), "female").when(mention.rlike(f"^(?:{MALE})[. ]"), "male").otherwise("person")
-    words = F.split(mention, "[ -]")
+    words = F.regexp_extract_all(untitled(mention), F.lit(WORD), F.lit(0))
     return (F.when(mention.contains("@"), one("email", F.lower(mention)))
             .when(mention.rlike(f"^(?:{PATTERNS['ip']})$"), one("ip", mention))
             .when(mention.rlike(f"^(?:{PATTERNS['phone']})$"), one("phone", F.right(digits, F.lit(10))))
             .when(mention.rlike(r"^\p{L}+\.? \p{L}"), F.transform(
-                F.slice(words, 2, F.size(words)),
-                # only the first of two names tells the gender, so a family keeps one name
-                lambda w, k: F.struct(F.when((k == 0) & (F.size(words) > 2), gender).otherwise("family").alias("kind"),
+                words,
+                # only the first of several names tells the gender, so a family keeps one name
+                lambda w, k: F.struct(F.when((k == 0) & (F.size(words) > 1), gender).otherwise("family").alias("kind"),
                                       F.lower(w).alias("form"))))
             .otherwise(one("number", F.lower(F.regexp_replace(mention, "[ -]", "")))))
 
@@ -87,8 +101,8 @@ def assign(found: DataFrame, key: str) -> DataFrame:
         draw += 1
 
 
-def rendered(mention: Column, surrogates: Column) -> Column:
-    """A mention with the letters and digits of its surrogates in its own format."""
+def rendered(mention: Column, surrogates: Column, key: str) -> Column:
+    """A mention with the letters and digits of its surrogates in its own format; initials change by the key."""
     stream = F.regexp_replace(F.array_join(surrogates, ""), r"[^\p{L}0-9]", "")
     signs = F.split(mention, "")
     count = F.length(F.regexp_replace(mention, r"[^\p{L}0-9]", ""))
@@ -101,14 +115,32 @@ def rendered(mention: Column, surrogates: Column) -> Column:
         return F.struct(F.concat(state["out"], F.when(swap, new).otherwise(sign)).alias("out"),
                         (state["at"] + swap.cast("int")).alias("at"))
 
-    named = F.transform(surrogates, F.initcap)
+    shift = F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), surrogates), 256), 1, 6), 16, 10).cast("int") % 25 + 2
+    others = F.concat(*(F.substring(F.lit(c + c), shift, F.lit(len(c))) for c in CAPITALS))
+    name = F.array_join(F.flatten(F.transform(F.split(untitled(mention), WORD, -1), lambda gap, k: F.array(
+        F.call_function("translate", gap, F.lit("".join(CAPITALS)), others),
+        F.coalesce(F.initcap(F.get(surrogates, k)), F.lit(""))))), "")
     return (F.when(mention.rlike(r"^\p{L}+\.? \p{L}"), F.concat(
-                F.substring_index(mention, " ", 1), F.lit(" "),
-                F.when(mention.contains("-"), F.array_join(named, "-")).otherwise(F.array_join(named, " "))))
+                F.substring_index(mention, " ", 1), F.lit(" "), name))
             .when(mention.rlike(f"^(?:{PATTERNS['ip']})$"), surrogates[0])
             .otherwise(F.aggregate(signs, begin, step, lambda s: s["out"])))
 
 
+def without_names(gap: Column, forms: Column, surrogates: Column) -> Column:
+    """Pieces ``text, replaced`` of a text between mentions, with surrogates for the names of the document."""
+    piece = lambda text, replaced: F.struct(text.alias("text"), replaced.alias("replaced"))
+
+    def swapped(before: Column, word: Column) -> Column:
+        at = F.array_position(forms, F.lower(word))
+        return F.array(piece(before, F.lit(False)), piece(
+            F.when(at > 0, F.initcap(F.get(surrogates, (at - 1).cast("int")))).otherwise(F.coalesce(word, F.lit(""))),
+            F.coalesce(at > 0, F.lit(False))))
+
+    words = F.regexp_extract_all(gap, F.lit(PLAIN), F.lit(0))
+    return F.when(F.size(forms) > 0, F.flatten(F.zip_with(F.split(gap, PLAIN, -1), words, swapped))).otherwise(
+        F.array(piece(gap, F.lit(False))))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_replaced``: every text with surrogates for the personal data in it.
 
@@ -127,11 +159,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     parts = mentions.select("mention").distinct().select("mention", F.posexplode(entities(F.col("mention"))).alias("k", "e"))
     parts = parts.select("mention", "k", "e.kind", "e.form")
     new = parts.join(assign(parts.select("kind", "form"), key), ["kind", "form"]).groupBy("mention").agg(
-        F.sort_array(F.collect_list(F.struct("k", "surrogate")))["surrogate"].alias("surrogates"))
-    new = new.select("mention", rendered(F.col("mention"), F.col("surrogates")).alias("new"))
+        F.sort_array(F.collect_list(F.struct("k", "kind", "form", "surrogate"))).alias("parts"))
+    names = F.transform(F.filter("parts", lambda p: p["kind"].isin("family", "female", "male", "person")),
+                        lambda p: F.struct(p["kind"].alias("kind"), p["form"].alias("form"), p["surrogate"].alias("surrogate")))
+    new = new.select("mention", rendered(F.col("mention"), F.col("parts.surrogate"), key).alias("new"), names.alias("names"))
     by_row = mentions.join(new, "mention").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("at", "new")))["new"].alias("new"))
-    text = F.array_join(F.flatten(F.transform(
-        F.split("text", ANY, -1), lambda gap, k: F.array(gap, F.coalesce(F.get("new", k), F.lit(""))))), "")
-    replaced = marked.join(by_row, "row").select("doc_id", text.alias("text"), F.size("new").cast("long").alias("n_replaced"))
+        F.sort_array(F.collect_list(F.struct("at", "new")))["new"].alias("new"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names")).select(
+        "row", "new", F.col("names.form").alias("forms"), F.col("names.surrogate").alias("surrogates"))
+    piece = lambda k: F.struct(F.coalesce(F.get("new", k), F.lit("")).alias("text"), (k < F.size("new")).alias("replaced"))
+    pieces = F.flatten(F.transform(F.split("text", ANY, -1), lambda gap, k: F.concat(
+        without_names(gap, F.col("forms"), F.col("surrogates")), F.array(piece(k)))))
+    replaced = marked.join(by_row, "row").select("doc_id", pieces.alias("pieces")).select(
+        "doc_id", F.array_join("pieces.text", "").alias("text"),
+        F.size(F.filter("pieces", lambda p: p["replaced"])).cast("long").alias("n_replaced"))
     return clean.unionByName(replaced)

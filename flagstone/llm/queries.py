@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from flagstone.llm import (
     byte_bpe,
     decontamination,
+    hard_negatives,
     language_id,
     near_duplicates,
+    nearest_vectors,
+    ranked_search,
     repeated_passages,
     secrets,
     surrogates,
     token_files,
+    vector_blocks,
     vector_graph,
     web_archive,
 )
@@ -102,3 +106,24 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of 0.93 or more."""
     return vector_graph.near_duplicate_vectors(data_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, where every seventh vector's label is shifted to the next class."""
+    rows = data_table(spark, data_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = vector_blocks.finite_vector(F.col("embedding"))
+    return hard_negatives.mine_hard_negatives(
+        rows.select("vec_id", shifted.alias("label"), F.when(finite, whole).alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    rows = data_table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    return nearest_vectors.nearest_vectors(rows, F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(data_table(spark, data_dir, "documents"), data_table(spark, data_dir, "benchmark"))

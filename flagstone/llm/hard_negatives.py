@@ -62,11 +62,11 @@ def searched(same_label: bool, most: int, names: list[str]):
         low, high = asked["low"].to_numpy(np.float64), asked["high"].to_numpy(np.float64)
         codes = np.unique(np.concatenate((asked["label"].to_numpy(), labels)), return_inverse=True)[1]
         label, labels = codes[:len(asked)], codes[len(asked):]
-        best = Best(len(asked), most, np.int64)
+        best = Best(low, most, np.int64)
         for at in range(0, len(ids), CHUNK):
             here = slice(at, at + CHUNK)
             pairs = ((label[:, None] == labels[here]) == same_label) & (own[:, None] != ids[here])
-            pairs = within_bounds(summary, [(m[here], d[here]) for m, d in parts], pairs, np.maximum(low, best.least), high)
+            pairs = within_bounds(summary, [(m[here], d[here]) for m, d in parts], pairs, best.least, high)
             score = products(queries, vectors[here], pairs)
             pairs &= (score >= low[:, None]) & (score <= high[:, None])
             row, column = np.nonzero(leading(score, pairs, most))
@@ -100,7 +100,7 @@ def mine_hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5,
     rows = store_table(rows.groupBy("vec_id").agg(F.min(F.struct("label", "vector", "anchor")).alias("row")).select(
         "vec_id", "row.*", F.size("row.vector").alias("size")), "vectors")
     sizes = rows.groupBy("size").agg(F.count(F.lit(1)).alias("n"))
-    rows = rows.join(sizes, "size")
+    rows = rows.join(F.broadcast(sizes), "size")  # one small row per length of vectors
     keys = ["size", "number"]
     number = F.pmod(F.xxhash64("vec_id"), blocks_for(F.col("n"))).cast("int")
     blocks = store_blocks(rows.select("size", number.alias("number"), "vec_id", "label", "vector"), keys, pack)

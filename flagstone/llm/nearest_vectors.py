@@ -22,7 +22,7 @@ from flagstone.llm.vector_blocks import (BLOCK_VECTORS, CHUNK, Best, blocks_for,
                                          search_blocks, store_blocks)
 
 #: About how many vectors the centres are fitted on; all vectors are indexed.
-SAMPLE = 50_000
+SAMPLE = 20_000
 #: Sampled vectors for each centre, at least.
 PER_CENTRE = 40
 #: Queries answered in full to find how many lists must be probed.
@@ -76,7 +76,7 @@ def scan(most: int, doubt: float):
         queries, own = matrix(asked["vector"]), asked["query_id"].to_numpy()
         turned = queries @ rotation(queries.shape[1])
         ends, own_lengths = column_blocks(turned)
-        best = Best(len(asked), most, np.float64)
+        best = Best(asked["least"].to_numpy(), most, np.float64)
         for at in range(0, len(ids), CHUNK):
             here = slice(at, at + CHUNK)
             pairs, product, start = own[:, None] != ids[here], 0, 0
@@ -116,7 +116,8 @@ def nearest_vectors(vectors: DataFrame, query: Column, most: int = 20) -> DataFr
         "vec_id", "row.*", F.size("row.vector").alias("size"))
     rows = store_table(rows, "vectors")
     total = rows.count()
-    drawn = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(max(total, 1))) < SAMPLE).select("size", "vector").toPandas()
+    drawn = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(max(total, 1))) < SAMPLE).select(
+        "size", F.col("vector").cast("array<float>")).toPandas()
     centres = {size: fit_centres(matrix(part["vector"]), min(
         math.ceil(total * len(part) / len(drawn) / BLOCK_VECTORS), 1 + len(part) // PER_CENTRE))
         for size, part in drawn.groupby("size")}
@@ -131,32 +132,44 @@ def nearest_vectors(vectors: DataFrame, query: Column, most: int = 20) -> DataFr
 
     keys = ["size", "list", "number"]
     rows = store_table(rows.mapInPandas(listed, "vec_id long, vector array<double>, query boolean, size int, list int"), "listed-vectors")
-    lists = rows.groupBy("size", "list").agg(blocks_for(F.count(F.lit(1))).alias("blocks"))
+    lists = rows.groupBy("size", "list").agg(blocks_for(F.count(F.lit(1))).alias("blocks"))  # small: a row per centre and length
     number = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("number")
-    blocks = store_blocks(rows.join(lists, ["size", "list"]).select(*keys[:2], number, "vec_id", "vector"), keys, pack)
+    blocks = store_blocks(rows.join(F.broadcast(lists), ["size", "list"]).select(*keys[:2], number, "vec_id", "vector"), keys, pack)
     queries = rows.where("query").select("size", F.col("vec_id").alias("query_id"), "vector")
     count = queries.count()
 
-    def probed(share: float):
+    def probed(first: float, last: float):
         def lists_of(batches):
             for batch in batches:
-                batch["list"] = [order[:math.ceil(share * len(order))] for order in promising(batch, centres)]
+                batch["list"] = [order[math.ceil(first * len(order)):math.ceil(last * len(order))] for order in promising(batch, centres)]
                 yield batch
         return lists_of
 
-    def search(queries: DataFrame, count: int, share: float, doubt: float) -> DataFrame:
-        asked = queries.mapInPandas(probed(share), "size int, query_id long, vector array<double>, list array<int>")
-        asked = asked.withColumn("list", F.explode("list")).join(lists, ["size", "list"]).withColumn(
+    def search(queries: DataFrame, count: int, first: float, last: float, doubt: float = DOUBT) -> DataFrame:
+        """The best vectors in a range of each query's lists whose score reaches ``least``."""
+        asked = queries.mapInPandas(probed(first, last), "size int, query_id long, vector array<double>, least double, list array<int>")
+        asked = asked.withColumn("list", F.explode("list")).join(F.broadcast(lists), ["size", "list"]).withColumn(
             "number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        found = search_blocks(asked, "query_id", count, blocks, keys, scan(most, doubt), "query_id long, list int, vec_id long, score double")
-        first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= most)
+        return ranked(search_blocks(asked, "query_id", count, blocks, keys, scan(most, doubt),
+                                    "query_id long, list int, vec_id long, score double"))
 
+    def ranked(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+    anything = F.lit(float("-inf")).alias("least")
     audited = queries.where(F.pmod(F.xxhash64("query_id", F.lit(2)), F.lit(max(count, 1))) < AUDITED)
-    true = search(audited, AUDITED, 1.0, float("inf")).join(queries, "query_id").select("size", "query_id", "vector", "list").toPandas()
+    true = search(audited.select("*", anything), AUDITED, 0, 1, float("inf")).join(queries, "query_id").select(
+        "size", "query_id", "vector", "list").toPandas()
     places = [(list(order).index(own) + 1) / len(order) for order, own in zip(promising(true, centres), true["list"])]
     share = float(np.quantile(places, RECALL, method="higher")) if places else 1.0
-    return search(queries, count, share, DOUBT).select("query_id", "rank", "vec_id", "score")
+    # what the first lists hold tells how good a vector of the others must be, so few need to be returned and compared
+    begun = share / math.sqrt(1 + total / BLOCK_VECTORS)
+    first = store_table(search(queries.select("*", anything), count, 0, begun), "first-neighbours")
+    least = first.where(F.col("rank") == most).select("query_id", F.col("score").alias("least"))
+    further = queries.join(least, "query_id", "left").select(*queries.columns, F.coalesce("least", anything).alias("least"))
+    return ranked(first.drop("rank").unionByName(search(further, count, begun, share).drop("rank"))).select(
+        "query_id", "rank", "vec_id", "score")
 
 
 def promising(queries: pd.DataFrame, centres: dict[int, np.ndarray]) -> list[np.ndarray]:

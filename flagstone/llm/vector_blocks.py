@@ -86,11 +86,11 @@ def leading(score: np.ndarray, open_pairs: np.ndarray, most: int, slack: float |
 class Best:
     """The best ``most`` vectors of each query so far; equal scores go by the smaller vec_id."""
 
-    def __init__(self, queries: int, most: int, dtype: type):
+    def __init__(self, least: np.ndarray, most: int, dtype: type):
         self.most = most
         self.query, self.ids, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, dtype)
-        #: The score that a further vector must reach.
-        self.least = np.full(queries, -np.inf)
+        #: For each query, the score that a further vector must reach.
+        self.least = least.copy()
 
     def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
         query, ids, score = (np.concatenate(x) for x in ((self.query, query), (self.ids, ids), (self.score, score)))

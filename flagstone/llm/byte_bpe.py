@@ -213,16 +213,16 @@ class ByteBpe:
 
 @functools.lru_cache(maxsize=2)
 def byte_bpe(description: str) -> ByteBpe:
-    """The encoder of this worker process, with the chunks of earlier tasks."""
+    """The encoder of this worker process."""
     return ByteBpe(description)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = True) -> DataFrame:
     """Encode every text and decode it again: ``doc_id, ids, decoded``.
 
     ``tokenizer`` is the description of a byte-level BPE tokenizer; ``ids``
     are little-endian unsigned 32-bit integers and ``decoded`` is the text
-    that the ids stand for.  Null texts count as empty, rows that repeat stay,
+    that the ids stand for, null without ``decode``.  Null texts count as empty, rows that repeat stay,
     doc_id may be null, and other columns are ignored.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -234,7 +234,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
             for texts in text_slices(batch["text"]):
                 ids = bpe.encode(texts)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[done:done + len(texts)].astype("Int64").values,
-                                    "ids": [x.tobytes() for x in ids], "decoded": [bpe.decode(x) for x in ids]})
+                                    "ids": [x.tobytes() for x in ids], "decoded": [bpe.decode(x) if decode else None for x in ids]})
                 done += len(texts)
+        bpe.chunks.reset()  # the process may serve other tasks next, which need the memory
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary, decoded string")

@@ -3,7 +3,8 @@
 A classifier maps a frame with a ``prompt`` column to the same frame with a
 boolean ``value``.  The keyword classifier is a column expression; the chat
 classifier calls a model client from executor Python workers, one client per
-partition, and reads replies strictly (exactly 'True' is true).
+partition, and reads replies strictly (exactly 'True' is true) or tells unclear
+ones apart, so that they can be asked again instead of counting as false.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flagstone.functions.replies import parse_boolean
+from flagstone.functions.replies import parse_boolean, parse_boolean_lenient
 from flagstone.operators.keywords import DEFAULT_RULES, classify_keywords
 from flagstone.sources.tables import materialize
 
@@ -67,10 +68,16 @@ def classify_llm(prompts: DataFrame, client_factory: Callable[[], ChatClient],
     return replied.withColumn("feature_value", parse_boolean(F.col("reply_text")))
 
 
-def chat_classifier(client_factory: Callable[[], ChatClient], partitions: int | None = None
-                    ) -> Callable[[DataFrame], DataFrame]:
-    """Classifier that asks a chat model and reads 'True' as true, anything else false."""
+def chat_classifier(client_factory: Callable[[], ChatClient], partitions: int | None = None,
+                    unclear: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """Classifier that asks a chat model and reads 'True' as true, anything else as false.
+
+    With ``unclear``, only 'true' and 'false' in any case are answers, and
+    other replies give null.
+    """
+    read = parse_boolean_lenient if unclear else parse_boolean
+
     def classify(df: DataFrame) -> DataFrame:
         replied = ask_chat_model(df, client_factory, partitions)
-        return replied.withColumn("value", parse_boolean(F.col("reply_text")))
+        return replied.withColumn("value", read(F.col("reply_text")))
     return classify

@@ -28,6 +28,10 @@ The parallel plan (for one flag):
 
 Choosing the misses never depends on an answer, so classification is one
 stage after the rounds.
+
+A classifier may also leave a question open (`decide_unless_unclear`).  Such a
+reply is not stored, so whether a later row misses depends on the answers, and
+the questions are asked within the rounds.
 """
 
 from __future__ import annotations
@@ -141,6 +145,73 @@ def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Clas
     created_at``, where created_at may be anything that sorts by age.  ``classify`` maps a frame with ``prompt`` to the same frame
     with a boolean ``value``; it only ever sees the misses, one row each.
     """
+    rows, groups, stored, pairs = _compared(rows, entries, threshold)
+    # Groups without a stored match, linked to similar such groups, earlier to later.
+    open_groups = groups.select(F.col("_gid").alias("tid"), "first_arrival") \
+        .join(stored.select("tid"), "tid", "left_anti")
+    src = open_groups.select(F.col("tid").alias("a"), F.col("first_arrival").alias("_fa"))
+    dst = open_groups.select(F.col("tid").alias("b"), F.col("first_arrival").alias("_fb"))
+    edges = (pairs.join(src, "a").join(dst, "b").where(F.col("_fa") < F.col("_fb"))
+             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    miss_ids, rounds = greedy_misses(open_groups, edges)
+
+    # Classify each missed group once, with its first row's prompt; keep the answers.
+    to_ask = groups.join(miss_ids.withColumnRenamed("tid", "_gid"), "_gid")
+    answered = classify(to_ask.select("_gid", "text", "first_arrival", "prompt"))
+    misses = answered.select(F.col("_gid").alias("tid"), "text", "first_arrival",
+                             F.col("value").cast("boolean").alias("value")).checkpoint(eager=True)
+    return CacheDecisions(decisions=_row_decisions(rows, stored, pairs, misses), misses=misses, rounds=rounds)
+
+
+def decide_unless_unclear(rows: DataFrame, entries: DataFrame, threshold: float, classify: Classifier) -> CacheDecisions:
+    """Decide every row like `decide`, with a classifier whose ``value`` is null for an unclear reply.
+
+    Only clear answers join the cache.  A row without a hit whose reply is
+    unclear stays undecided: ``feature_value`` and ``similarity_score`` are
+    null.  Rows with the same text and prompt are one question, which is
+    asked once in a run.
+
+    A group of equal word-count vectors is open while it has questions that
+    may still be asked.  In each round, the groups whose next question comes
+    before those of all similar open groups ask it.  A clear answer covers
+    the group and all similar ones from then on; after an unclear one, the
+    group goes on to its next questions, twice as many each time, so that a
+    group of many unclear questions needs few rounds.  A few questions are
+    thereby asked that an earlier answer of the same batch would have covered;
+    their replies are ignored.
+    """
+    rows, groups, stored, pairs = _compared(rows, entries, threshold)
+    place = Window.partitionBy("_gid").orderBy("arrival")
+    questions = rows.groupBy("_gid", "text", "prompt").agg(F.min("arrival").alias("arrival")) \
+        .join(stored.select(F.col("tid").alias("_gid")), "_gid", "left_anti") \
+        .withColumn("_place", F.row_number().over(place)).checkpoint(eager=True)
+    near = pairs.select(F.col("a").alias("_gid"), F.col("b").alias("_other"))
+    found, rounds = [], 0
+    while not questions.isEmpty():
+        rounds += 1
+        heads = questions.groupBy("_gid").agg(F.min("arrival").alias("_head"), F.min("_place").alias("_first")).checkpoint(eager=True)
+        others = heads.select(F.col("_gid").alias("_other"), F.col("_head").alias("_other_head"))
+        until = near.join(others, "_other").groupBy("_gid").agg(F.min("_other_head").alias("_until"))
+        certain = (questions.join(heads, "_gid").join(until, "_gid", "left")
+                   .where((F.col("_place") < 2 * F.col("_first")) & (F.col("_until").isNull() | (F.col("arrival") < F.col("_until")))))
+        replies = classify(certain.select("_gid", "text", "arrival", "prompt")).select(
+            "_gid", "text", "arrival", F.col("value").cast("boolean").alias("value")).checkpoint(eager=True)
+        clear = replies.where(F.col("value").isNotNull()).groupBy("_gid").agg(
+            F.min_by(F.struct("text", "arrival", "value"), "arrival").alias("_entry")).select("_gid", "_entry.*")
+        found.append(clear.select(F.col("_gid").alias("tid"), "text", F.col("arrival").alias("first_arrival"), "value"))
+        covered = clear.select("_gid").unionByName(
+            near.join(clear.select("_gid"), "_gid", "left_semi").select(F.col("_other").alias("_gid")))
+        questions = (questions.join(covered, "_gid", "left_anti").join(replies.select("_gid", "arrival"), ["_gid", "arrival"], "left_anti")
+                     .checkpoint(eager=True))
+    misses = rows.sparkSession.createDataFrame([], "tid string, text string, first_arrival long, value boolean")
+    for part in found:
+        misses = misses.unionByName(part)
+    misses = misses.checkpoint(eager=True)
+    return CacheDecisions(decisions=_row_decisions(rows, stored, pairs, misses), misses=misses, rounds=rounds)
+
+
+def _compared(rows: DataFrame, entries: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The rows with their groups, the groups, the best stored entry of each, and all similar pairs of groups and entries."""
     checkpoint_dir(rows.sparkSession)
     rows = rows.withColumn("_gid", vector_key(F.col("text")))
     entries = entries.select("entry_id", "value", "created_at", vector_key(F.col("text")).alias("_gid"),
@@ -156,22 +227,11 @@ def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Clas
     entries_only = entries.drop("text").withColumnRenamed("_gid", "_tid")
     stored = best_stored_entries(groups.withColumnRenamed("_gid", "_tid"), entries_only, pairs) \
         .checkpoint(eager=True)
+    return rows, groups, stored, pairs
 
-    # Groups without a stored match, linked to similar such groups, earlier to later.
-    open_groups = groups.select(F.col("_gid").alias("tid"), "first_arrival") \
-        .join(stored.select("tid"), "tid", "left_anti")
-    src = open_groups.select(F.col("tid").alias("a"), F.col("first_arrival").alias("_fa"))
-    dst = open_groups.select(F.col("tid").alias("b"), F.col("first_arrival").alias("_fb"))
-    edges = (pairs.join(src, "a").join(dst, "b").where(F.col("_fa") < F.col("_fb"))
-             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    miss_ids, rounds = greedy_misses(open_groups, edges)
-
-    # Classify each missed group once, with its first row's prompt; keep the answers.
-    to_ask = groups.join(miss_ids.withColumnRenamed("tid", "_gid"), "_gid")
-    answered = classify(to_ask.select("_gid", "text", "first_arrival", "prompt"))
-    misses = answered.select(F.col("_gid").alias("tid"), "text", "first_arrival",
-                             F.col("value").cast("boolean").alias("value")).checkpoint(eager=True)
 
+def _row_decisions(rows: DataFrame, stored: DataFrame, pairs: DataFrame, misses: DataFrame) -> DataFrame:
+    """Each row's decision, given the stored entry of its group and the misses that joined the cache."""
     # Candidate entries per group, in arrival order: the best stored entry first,
     # then each similar (or the same) missed group at its arrival.
     miss_ref = misses.select(F.col("tid").alias("b"), F.col("first_arrival").alias("start"),
@@ -201,10 +261,9 @@ def decide(rows: DataFrame, entries: DataFrame, threshold: float, classify: Clas
     matched = matched.join(own, (matched["_gid"] == own["_miss_gid"])
                            & (matched["arrival"] == own["_miss_arrival"]), "left")
     is_hit = F.col("_seg_gid").isNotNull()
-    decisions = matched.select(
+    return matched.select(
         *[F.col(c) for c in rows.columns if c != "_gid"],
         F.when(is_hit, F.col("_seg_value")).otherwise(F.col("_miss_value")).alias("feature_value"),
         is_hit.alias("is_cache_hit"),
-        F.when(is_hit, F.col("_seg_similarity")).otherwise(F.lit(1.0)).alias("similarity_score"),
-        F.when(is_hit, F.col("_seg_ref")).otherwise(F.col("_gid")).alias("entry_ref"))
-    return CacheDecisions(decisions=decisions, misses=misses, rounds=rounds)
+        F.when(is_hit, F.col("_seg_similarity")).when(F.col("_miss_gid").isNotNull(), F.lit(1.0)).alias("similarity_score"),
+        F.when(is_hit, F.col("_seg_ref")).when(F.col("_miss_gid").isNotNull(), F.col("_gid")).alias("entry_ref"))

@@ -59,14 +59,19 @@ def cache_entries(cache: DataFrame, flag: str) -> DataFrame:
 
 
 def decide_flags(current: DataFrame, cache: DataFrame, flags: Sequence[FL.FlagConfig],
-                 classify: Callable[[DataFrame], DataFrame] | None = None
-                 ) -> dict[str, SC.CacheDecisions]:
-    """Cache decisions per enabled flag for ranked current listings."""
+                 classify: Callable[[DataFrame], DataFrame] | None = None,
+                 may_be_unclear: bool = False) -> dict[str, SC.CacheDecisions]:
+    """Cache decisions per enabled flag for ranked current listings.
+
+    With ``may_be_unclear``, the classifier's null answers leave listings
+    undecided and stay out of the cache.
+    """
     classify = classify or keyword_classifier()
+    decide = SC.decide_unless_unclear if may_be_unclear else SC.decide
     out = {}
     for flag in flags:
-        out[flag.flag] = SC.decide(cache_rows(current, flag), cache_entries(cache, flag.flag),
-                                   flag.similarity_threshold, classify)
+        out[flag.flag] = decide(cache_rows(current, flag), cache_entries(cache, flag.flag),
+                                flag.similarity_threshold, classify)
     return out
 
 

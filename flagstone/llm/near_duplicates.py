@@ -163,21 +163,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rows = every.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = rows.groupBy("same").agg(F.min("doc_id").alias("first"))
     same = store_table(rows.select("doc_id", "same").join(first, "same").select("doc_id", "first"), "equal-sets")
-    sets = store_table(rows.join(same.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi"), "distinct-sets")
-
-    bands = sets.select("doc_id", F.explode("bands").alias("band"))
+    # sets are wide, so everything about them is worked out by doc_id alone and joined to them once
+    distinct = same.where("doc_id = first").select("doc_id").distinct()
+    bands = rows.select("doc_id", "bands").join(distinct, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     leads = bands.groupBy("band").agg(F.min("doc_id").alias("team"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = bands.join(leads, "band").where("doc_id != team").select("doc_id", "team")
     found = store_table(links(known, size, percent, near, near.select("team", F.col("team").alias("doc_id")).distinct()), "links")
 
     similar = connected_components(near.toDF("a", "b")).toDF("doc_id", "cluster")
     linked = connected_components(found).toDF("doc_id", "linked")
-    grouped = store_table(sets.join(similar, "doc_id", "left").join(linked, "doc_id", "left").select(
-        "doc_id", "rare", "bins", F.col("n_shingles").alias("n"), F.coalesce("linked", "doc_id").alias("linked"),
-        F.coalesce("cluster", "doc_id").alias("cluster")), "clusters")
-    sizes = grouped.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    grouped = store_table(grouped.join(sizes, "cluster").withColumn("team", F.xxhash64(
-        "cluster", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_SETS)))).drop("cluster"), "groups")
+    clusters = store_table(distinct.join(similar, "doc_id", "left").join(linked, "doc_id", "left").select(
+        "doc_id", F.coalesce("linked", "doc_id").alias("linked"), F.coalesce("cluster", "doc_id").alias("cluster")), "clusters")
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    teams = clusters.join(sizes, "cluster").select("doc_id", "linked", "size", F.xxhash64(
+        "cluster", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_SETS))).alias("team"))
+    grouped = store_table(rows.select("doc_id", "rare", "bins", F.col("n_shingles").alias("n")).join(teams, "doc_id"), "groups")
     matrix = grouped.select(F.explode("rare").alias("token"), "linked", "team", "doc_id", "n")
     several = matrix.groupBy("token").agg(F.min("linked").alias("low"), F.max("linked").alias("high")).where("low < high").select("token")
     cells = store_table(matrix.join(several, "token"), "matrix")

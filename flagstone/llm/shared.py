@@ -12,16 +12,25 @@ from flagstone.session import local_path, scratch_path
 #: Characters of text that a task turns into Python objects at a time.
 SLICE_CHARS = 4_000_000
 
+#: Session setting that deletes an execution's shuffle files at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it again.
 
     This cuts lineage: later steps survive lost executors without running the
-    earlier ones once more.
+    earlier ones once more.  The shuffle files behind the table aren't needed
+    any more, so Spark is told to delete them as soon as it is written.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before) if before else spark.conf.unset(SHUFFLE_CLEANUP)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import pre_tokenizers
 
 from flagstone.llm.chunk_ids import ChunkIds
-from flagstone.llm.shared import text_slices
+from flagstone.llm.shared import release_memory, text_slices
 
 #: White space by Unicode; Python's own class has four control characters more.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -236,6 +236,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = True) -> Da
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[done:done + len(texts)].astype("Int64").values,
                                     "ids": [x.tobytes() for x in ids], "decoded": [bpe.decode(x) if decode else None for x in ids]})
                 done += len(texts)
-        bpe.chunks.reset()  # the process may serve other tasks next, which need the memory
+        bpe.chunks.reset()
+        release_memory()
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary, decoded string")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.components import connected_components, roots
-from flagstone.llm.shared import store_table
+from flagstone.llm.shared import release_memory, store_table
 from flagstone.llm.word_hashes import HashFilter, shingles
 
 #: Most frequent shingles that are tried last; any number gives the same result.
@@ -60,6 +60,7 @@ def describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
             out = pd.DataFrame(rows, columns=["n_shingles", "same", "bands", "rare", "bins"])
             out.insert(0, "doc_id", batch["doc_id"].values)
             yield out
+        release_memory()
 
     return docs.mapInPandas(
         run, "doc_id long, n_shingles long, same binary, bands array<long>, rare array<long>, bins binary")
@@ -92,6 +93,7 @@ def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
             tokens = [rare(shingles(text or "", size), none, wide) for text in batch["text"]]
             token, n = np.unique(np.concatenate(tokens), return_counts=True)
             yield pd.DataFrame({"token": token.view(np.int64), "n": n})
+        release_memory()
 
     counts = docs.select("text").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("count"))
     top = counts.where("count > 20").orderBy(F.desc("count"), "token").limit(FREQUENT).select("token").toPandas()
@@ -117,6 +119,7 @@ def links(docs: DataFrame, size: int, percent: int, meetings: DataFrame, members
         for batch in batches:
             batch = batch[wanted.value.has(batch["hash"].to_numpy(np.int64))]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [shingles(t or "", size).tobytes() for t in batch["text"]]})
+        release_memory()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         tokens = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
@@ -53,3 +55,11 @@ def text_slices(texts: Iterable, chars: int = SLICE_CHARS) -> Iterator[list[str]
             part, size = [], 0
     if part:
         yield part
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task; the idle worker process would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

@@ -1,11 +1,12 @@
-"""Passages that an earlier document has too, found by factoring documents against all earlier text.
+"""Passages that an earlier document has too, found by relative Lempel-Ziv parsing.
 
-As in relative Lempel-Ziv parsing, a document is cut into factors that also
-occur in a reference, here every document with a smaller id.  A factor counts
-from ``window`` words on, so the index of the references maps each run of
-``window`` words to the first document that starts it.  The index lies in
-blocks over all tasks, and each run of a document is looked up in the block
-that would hold it, also where two factors meet.
+Each document is cut into factors that also occur in the reference, which is
+every document with a smaller id.  The index of the reference maps each run of
+``window`` words to the first place that has it and lies in blocks over all
+tasks.  From a run that is found there, a factor is extended word by word for
+as long as the reference goes on alike; where it ends, the next run is taken
+from wherever the index has it.  Every run that crosses from one factor to the
+next is looked up too, so nothing is missed at a boundary.
 
 Most text is in one document only.  Of every run, the word sequence with the
 least hash is its mark; equal runs have equal marks.  Only runs whose mark
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.shared import store_table
-from flagstone.llm.word_hashes import HashFilter, run_hashes, word_hashes
+from flagstone.llm.word_hashes import run_hashes, word_hashes
 
 MARK_WORDS = 4
 
@@ -40,59 +41,96 @@ def marks(words: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept``: each text without the words that an earlier document has.
+def factors(starts: np.ndarray, references: np.ndarray, places: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends, in words, of the factors that runs found in the reference make up.
 
-    A word goes if it lies in ``window`` words in a row that also start in a
-    document with a smaller doc_id.  ``kept`` joins the other words by one
-    space.  Words are parted by ASCII white space; null texts have none.
-    Documents without a doc_id lose nothing and count as no reference.
-    Repeated rows are treated alike; other columns are ignored.
+    ``starts`` are the ascending places of these runs in the document;
+    ``references`` and ``places`` say which text has each of them, and where.
+    A factor goes on while both sides move ahead by one word.
+    """
+    goes_on = (np.diff(starts) == 1) & (np.diff(places) == 1) & (references[1:] == references[:-1])
+    first = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+    last = np.concatenate([first[1:] - 1, [len(starts) - 1]])
+    return starts[first], starts[last] + window
+
+
+def find_factors(docs: DataFrame, window: int = 13) -> DataFrame:
+    """``doc_id, text_hash, begins, ends``: the factors of ``window`` words or more that each text has from earlier documents.
+
+    Texts without any aren't returned, nor are those without a doc_id.  Equal
+    rows are returned once; different texts with one doc_id don't refer to each
+    other.  ``text_hash`` is Spark's xxhash64 of the text.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    known = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(
+        F.col("doc_id").isNotNull() & F.col("text").isNotNull())
 
     def list_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(marks(word_hashes(text), window)).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "marks": found})
 
-    listed = known.mapInPandas(list_marks, "doc_id long, marks array<long>").select("doc_id", F.explode("marks").alias("mark"))
+    listed = store_table(known.mapInPandas(list_marks, "doc_id long, marks array<long>"), "marks").select(
+        "doc_id", F.explode("marks").alias("mark"))
     several = listed.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = spark.sparkContext.broadcast(HashFilter.of(several.select("mark")))
+    shared = listed.join(several.select("mark"), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text_hash, text, shared_marks in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["marks"]):
                 words = word_hashes(text)
-                at = np.flatnonzero(shared.value.has(marks(words, window)))
-                if len(at):
-                    rows.append((doc_id, at.astype(np.int32), run_hashes(words, window)[at].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "starts", "runs"])
+                at = np.flatnonzero(np.isin(marks(words, window), np.asarray(shared_marks, np.int64).view(np.uint64)))
+                rows.append((doc_id, text_hash, at.astype(np.int32), run_hashes(words, window)[at].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "starts", "runs"])
+
+    runs = store_table(known.join(shared, "doc_id").mapInPandas(
+        list_runs, "doc_id long, text_hash long, starts array<int>, runs array<long>"), "runs")
+    runs = runs.select("doc_id", "text_hash", F.explode(F.arrays_zip("starts", "runs")).alias("x")).select(
+        "doc_id", "text_hash", F.col("x.starts").alias("start"), F.col("x.runs").alias("run"))
+    index = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("high")).where(
+        "first.doc_id < high").select("run", F.col("first.doc_id").alias("reference"), F.col("first.start").alias("place"))
+    found = runs.join(index, "run").where("doc_id > reference").groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_set(F.struct("start", "reference", "place"))).alias("found"))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            spans = [factors(*(np.asarray(x, np.int64) for x in found), window)
+                     for found in zip(batch["starts"], batch["references"], batch["places"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
+                                "begins": [b for b, _ in spans], "ends": [e for _, e in spans]})
 
-    runs = known.mapInPandas(list_runs, "doc_id long, starts array<int>, runs array<long>").select(
-        "doc_id", F.explode(F.arrays_zip("starts", "runs")).alias("x")).select("doc_id", "x.starts", "x.runs")
-    index = runs.groupBy("runs").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeats = store_table(runs.join(index.select("runs", "low"), "runs").where("doc_id > low").groupBy("doc_id").agg(
-        F.collect_set("starts").alias("starts")), "repeated-runs")
+    return found.select("doc_id", "text_hash", F.col("found.start").alias("starts"), F.col("found.reference").alias("references"),
+                        F.col("found.place").alias("places")).mapInPandas(
+        parse, "doc_id long, text_hash long, begins array<long>, ends array<long>")
+
+
+def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept``: each text without the words that an earlier document has.
+
+    A word goes if it lies in ``window`` words in a row that also start in a
+    document with a smaller doc_id.  ``kept`` joins the other words by one
+    space.  Words are parted by ASCII white space; null texts have none.
+    Documents without a doc_id lose nothing and count as no reference.
+    Repeated rows are treated alike; other columns are ignored.
+    """
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch["text"], batch["starts"]):
+            for text, begins, ends in zip(batch["text"], batch["begins"], batch["ends"]):
                 words = (text or "").encode().split()
-                if starts is None:
+                if begins is None:
                     rows.append((len(words), 0, b" ".join(words).decode()))
                     continue
                 change = np.zeros(len(words) + 1, np.int64)
-                np.add.at(change, starts, 1)
-                np.add.at(change, np.asarray(starts) + window, -1)
+                np.add.at(change, begins, 1)
+                np.add.at(change, ends, -1)
                 kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
                 rows.append((len(words), len(words) - len(kept), b" ".join([words[k] for k in kept]).decode()))
             out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").values)
             yield out
 
-    return docs.join(repeats, "doc_id", "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return docs.join(store_table(find_factors(docs, window), "factors"), ["doc_id", "text_hash"], "left").mapInPandas(
+        cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagstone.llm import near_duplicates as near
 from flagstone.llm.components import connected_components
-from flagstone.llm.repeated_passages import remove_repeats
+from flagstone.llm.repeated_passages import find_factors, remove_repeats
 
 DOC = "doc_id long, text string, team string, n_shingles int, starts int"
 
@@ -83,6 +83,17 @@ def test_remove_repeats(spark):
     assert removed > 100
 
 
+def test_factors_are_extended(spark):
+    word = lambda a, b: [f"w{k}" for k in range(a, b)]
+    texts = [(1, word(0, 50)), (2, word(30, 90)), (3, word(10, 80) + ["new"] + word(60, 75) + word(0, 12)), (3, ["x"] + word(0, 13))]
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in texts], "doc_id long, text string")
+    got = sorted((r.doc_id, *zip(r.begins, r.ends)) for r in find_factors(rows).collect())
+    # the third text follows the first document to its end, then the second from the first run that only that one has
+    assert got == [(2, (0, 20)), (3, (0, 40), (28, 70), (71, 86)), (3, (1, 14))]
+    kept = {r.kept for r in remove_repeats(rows).where("doc_id = 3").collect()}
+    assert kept == {" ".join(["new"] + word(0, 12)), "x"}
+
+
 def test_components(spark):
     random.seed(4)
     pairs = [(random.randrange(300), random.randrange(300)) for _ in range(170)] + [(k, k + 1) for k in range(400, 450)]

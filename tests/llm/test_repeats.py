@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagstone.llm import near_duplicates as near
+from flagstone.llm import repeated_passages
 from flagstone.llm.components import connected_components
-from flagstone.llm.repeated_passages import find_factors, remove_repeats
+from flagstone.llm.repeated_passages import find_repeats, remove_repeats
 
 DOC = "doc_id long, text string, team string, n_shingles int, starts int"
 
@@ -61,7 +62,10 @@ def test_near_duplicates(spark, monkeypatch, seed, frequent):
         assert row.doc_id is None or row.n_shingles == len(sets[row.doc_id])
 
 
-def test_remove_repeats(spark):
+@pytest.mark.parametrize("common, block", [(10_000, 20_000), (4, 5)])
+def test_remove_repeats(spark, monkeypatch, common, block):
+    monkeypatch.setattr(repeated_passages, "COMMON_MARK", common)
+    monkeypatch.setattr(repeated_passages, "BLOCK_SEGMENTS", block)
     rows = made_up(3)
     got = remove_repeats(spark.createDataFrame(rows, DOC)).collect()
     assert len(got) == len(rows)
@@ -83,13 +87,13 @@ def test_remove_repeats(spark):
     assert removed > 100
 
 
-def test_factors_are_extended(spark):
+def test_spans_from_several_documents(spark):
     word = lambda a, b: [f"w{k}" for k in range(a, b)]
     texts = [(1, word(0, 50)), (2, word(30, 90)), (3, word(10, 80) + ["new"] + word(60, 75) + word(0, 12)), (3, ["x"] + word(0, 13))]
     rows = spark.createDataFrame([(k, " ".join(w)) for k, w in texts], "doc_id long, text string")
-    got = sorted((r.doc_id, *zip(r.begins, r.ends)) for r in find_factors(rows).collect())
-    # the third text follows the first document to its end, then the second from the first run that only that one has
-    assert got == [(2, (0, 20)), (3, (0, 40), (28, 70), (71, 86)), (3, (1, 14))]
+    got = sorted((r.doc_id, *zip(r.begins, r.ends)) for r in find_repeats(rows).collect())
+    # the third text follows the first document to its end, goes on with the second, and later comes back to it
+    assert got == [(2, (0, 20)), (3, (0, 70), (71, 86)), (3, (1, 14))]
     kept = {r.kept for r in remove_repeats(rows).where("doc_id = 3").collect()}
     assert kept == {" ".join(["new"] + word(0, 12)), "x"}
 

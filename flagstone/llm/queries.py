@@ -66,13 +66,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-#: Session setting with the key of the surrogates; whoever has it can repeat the replacement.
+#: Session setting with the key of the surrogates; whoever has it can repeat the replacement. Without it each run draws its own.
 SURROGATE_KEY = "spark.flagstone.surrogateKey"
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
-    return surrogates.replace_personal_data(data_table(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY, "unset"))
+    return surrogates.replace_personal_data(data_table(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY, None) or os.urandom(32).hex())
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ KINDS = {
     "assign": (ASSIGN, 2, 8),
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
-    "owned": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+", 0, 20),
+    "owned": (r"(?<![A-Za-z0-9+/_-])(?<!;base64,)(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+", 0, 20),
 }
 #: From so many independent owners on, a value is a widely copied example and not a live credential.
 COPIED_OWNERS = 10
@@ -31,6 +31,8 @@ SKETCH = 4
 #: Parts of a long string that say nothing for a credential: UUIDs, words, dates, and plain pieces between separators.
 PLAIN = (r"(?<![A-Za-z0-9])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9])|[A-Z]?[a-z]{4,}|[0-9]{5,}"
          r"|(?<![A-Za-z0-9])(?:[0-9]+|[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z0-9])|[+/_-]")
+#: Longer strings are encoded files, such as images, and no credentials.
+LONGEST = 512
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value_start:int,hash:string>>"
 
 
@@ -53,7 +55,7 @@ def places(text: Column, kind: str) -> Column:
         span = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
                         end.alias("end"), (end - F.length(value)).alias("value_start"), F.sha2(value, 256).alias("hash"))
         fits = F.length(value) >= least
-        kept = F.when(fits & looks_random(value) if kind == "owned" else fits, F.array(span)).otherwise(F.array().cast(SPAN))
+        kept = F.when(fits & (F.length(value) <= LONGEST) & looks_random(value) if kind == "owned" else fits, F.array(span)).otherwise(F.array().cast(SPAN))
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))

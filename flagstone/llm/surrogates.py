@@ -23,15 +23,18 @@ TITLE = rf"(?:{FEMALE}|{MALE}|Dr|Prof)"
 PARTICLE = "(?:van|von|vom|der|den|de|del|della|di|da|do|dos|du|la|le|ter|ten|zu|zum|al|el|bin|ibn|bint|af|av|y)"
 WORD = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]+"
 #: A word of a name with the initials and particles before it.
-PART = rf"(?:\p{{Lu}}\. ?)*(?:{PARTICLE}[ -])*(?!{TITLE}(?!\p{{L}})){WORD}"
+PART = rf"(?:\p{{Lu}}\. ?){{0,9}}+(?:{PARTICLE}[ -]){{0,9}}+(?!{TITLE}(?!\p{{L}})){WORD}"
+#: Country calling codes have one, two or three digits.
+COUNTRY = r"^(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+# Repeated groups are possessive: others take a stack frame for each repetition, too many in odd texts.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,126}+",  # a host has 127 labels at most
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "phone": r"(?<![\w+])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
              r"|(?:\+|00)[1-9](?:[ ./-]?[0-9]|[ ]?\([0-9]{1,4}\)){6,14})(?![0-9])",
     "number": r"(?<![\w-])(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}"
               r"|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,7}|[0-9]{13,19})(?![\w-])",
-    "name": rf"(?<!\w){TITLE}\.? {PART}(?:[ -]{PART})*",
+    "name": rf"(?<!\w){TITLE}\.? {PART}(?:[ -]{PART}){{0,9}}+",  # more than ten words are no name
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: A name's word that stands alone.
@@ -48,12 +51,12 @@ def untitled(mention: Column) -> Column:
 def entities(mention: Column) -> Column:
     """The entities in a mention, as kind and normal form: each word of a name, else the whole."""
     one = lambda kind, form: F.array(F.struct(F.lit(kind).alias("kind"), form.alias("form")))
-    digits = F.regexp_replace(mention, "[^0-9]", "")
+    national = F.regexp_replace(F.regexp_replace(mention, COUNTRY, ""), "[^0-9]", "")
     gender = F.when(mention.rlike(f"^(?:{FEMALE})[. ]"), "female").when(mention.rlike(f"^(?:{MALE})[. ]"), "male").otherwise("person")
     words = F.regexp_extract_all(untitled(mention), F.lit(WORD), F.lit(0))
     return (F.when(mention.contains("@"), one("email", F.lower(mention)))
             .when(mention.rlike(f"^(?:{PATTERNS['ip']})$"), one("ip", mention))
-            .when(mention.rlike(f"^(?:{PATTERNS['phone']})$"), one("phone", F.right(digits, F.lit(10))))
+            .when(mention.rlike(f"^(?:{PATTERNS['phone']})$"), one("phone", national))
             .when(mention.rlike(r"^\p{L}+\.? \p{L}"), F.transform(
                 words,
                 # only the first of several names tells the gender, so a family keeps one name

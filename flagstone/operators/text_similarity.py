@@ -17,10 +17,17 @@ are then scored exactly:
   ordered globally from rare to common, and each text keeps the shortest
   prefix whose remaining squared mass is below t^2 of its total.  Two texts
   with cosine >= t share a prefix word.
+
+A signature that very many texts share is split: its texts are spread over
+blocks, and each pair of blocks is compared in a task of its own, which only
+returns similar pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +36,10 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 # Above this many distinct words the vocabulary table is joined, not broadcast.
 VOCABULARY_BROADCAST_LIMIT = 2_000_000
+# Texts of a split signature that one task holds from each side.
+BLOCK_TEXTS = 2_048
+# Distinct words whose counts are compared at a time within a pair of blocks.
+BLOCK_WORDS = 1_024
 
 
 def words(text: Column) -> Column:
@@ -99,6 +110,56 @@ def _signature_column(words: Column, masses: Column, norm: Column, threshold: fl
     return signatures(words, masses, norm)
 
 
+def _count_matrix(texts: Iterable, places: dict, start: int) -> np.ndarray:
+    """Counts per text of the words with places from ``start`` on, at most `BLOCK_WORDS` of them."""
+    out = np.zeros((len(texts), min(BLOCK_WORDS, len(places) - start)))
+    for row, entries in enumerate(texts):
+        for e in entries:
+            place = places.get(e["word"], -1) - start
+            if 0 <= place < out.shape[1]:
+                out[row, place] = e["cnt"]
+    return out
+
+
+def _similar_in_blocks(threshold: float):
+    """Task that compares two blocks of texts and returns their similar pairs, with a little slack for rounding."""
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": pd.Series(dtype=str), "b": pd.Series(dtype=str)})
+        on_left = {e["word"] for entries in left["m"] for e in entries}
+        common = sorted(on_left & {e["word"] for entries in right["m"] for e in entries})
+        places = {word: i for i, word in enumerate(common)}
+        dots = np.zeros((len(left), len(right)))
+        for start in range(0, len(common), BLOCK_WORDS):
+            dots += _count_matrix(left["m"], places, start) @ _count_matrix(right["m"], places, start).T
+        norms = np.sqrt(left["n"].to_numpy(float))[:, None] * np.sqrt(right["n"].to_numpy(float))[None, :]
+        i, j = np.nonzero(dots >= norms * (threshold * (1.0 - 1e-9)))
+        pairs = pd.DataFrame({"a": left["tid"].to_numpy()[i], "b": right["tid"].to_numpy()[j]})
+        return pairs[pairs["a"] != pairs["b"]]
+    return compare
+
+
+def _pairs_of_split_signatures(rows: DataFrame, hot: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs (a, b) among the texts of each signature of ``hot`` (``sig, lefts, rights``).
+
+    A text's block follows from its id.  Each left block meets each right
+    block of its signature, so a text is sent once per block of the other side.
+    """
+    counts = vectors.select("tid", "n", F.transform(F.map_entries("m"), lambda e: F.struct(
+        e["key"].alias("word"), e["value"].alias("cnt"))).alias("m"))
+    rows = rows.join(hot, "sig").join(counts, "tid")
+    blocks = {side: F.ceil(F.col(side) / BLOCK_TEXTS).cast("int") for side in ("lefts", "rights")}
+
+    def side(flag: str, own: str, other: str, names: tuple[str, str]) -> DataFrame:
+        return rows.where(flag).select(
+            *[F.col(c).alias(c) for c in ("sig", "tid", "n", "m")], F.pmod(F.xxhash64("tid"), blocks[own]).cast("int").alias(names[0]),
+            F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(names[1]))
+
+    left, right = side("left", "lefts", "rights", ("i", "j")), side("right", "rights", "lefts", ("j", "i"))
+    return left.groupBy("sig", "i", "j").cogroup(right.groupBy("sig", "i", "j")).applyInPandas(
+        _similar_in_blocks(threshold), "a string, b string")
+
+
 def similarity_join(texts: DataFrame, threshold: float, signature_limit: int = 512) -> DataFrame:
     """All pairs (a, b), a != b, with similarity >= threshold.
 
@@ -139,9 +200,15 @@ def similarity_join(texts: DataFrame, threshold: float, signature_limit: int = 5
         .join(roles, "tid").checkpoint(eager=True)
     sig_rows = signed.where(F.col("sigs").isNotNull()).select(
         "tid", "left", "right", F.explode("sigs").alias("sig"))
-    by_signature = (sig_rows.where("left").select(F.col("tid").alias("a"), "sig")
-                    .join(sig_rows.where("right").select(F.col("tid").alias("b"), "sig"), "sig")
+    hot = sig_rows.groupBy("sig").agg(F.count_if("left").alias("lefts"), F.count_if("right").alias("rights")) \
+        .where(F.col("lefts") * F.col("rights") > BLOCK_TEXTS * BLOCK_TEXTS).checkpoint(eager=True)
+    split = not hot.isEmpty()
+    plain = sig_rows.join(hot, "sig", "left_anti") if split else sig_rows
+    by_signature = (plain.where("left").select(F.col("tid").alias("a"), "sig")
+                    .join(plain.where("right").select(F.col("tid").alias("b"), "sig"), "sig")
                     .where(F.col("a") != F.col("b")).select("a", "b"))
+    if split:
+        by_signature = by_signature.unionByName(_pairs_of_split_signatures(sig_rows, hot, vectors, threshold))
     long_texts = signed.where(F.col("sigs").isNull()).select("tid")
     prefixes = ranked.where(keep).select("tid", "word").join(roles, "tid")
     long_prefixes = prefixes.join(long_texts, "tid", "left_semi")

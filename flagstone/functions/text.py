@@ -8,8 +8,9 @@ with a null element written ``None``, and a null value as ``None``.
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,22 +68,42 @@ def template_fields(template: str) -> list[str]:
     return [field for _, field, _, _ in string.Formatter().parse(template) if field is not None]
 
 
-def render_template(df: DataFrame, template: str) -> Column:
-    """Fill ``{name}`` placeholders with the row's rendered values.
+def fill_template(template: str, value: Callable[[str], Column]) -> Column:
+    """A format template with each ``{name}`` placeholder replaced by ``value(name)``.
 
     Literal text (line breaks included) is kept exactly; ``{{`` and ``}}``
-    are literal braces.  A placeholder that is not a column raises KeyError.
+    are literal braces.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
     parts: list[Column] = []
     for literal, field, _, _ in string.Formatter().parse(template):
         if literal:
             parts.append(F.lit(literal))
-        if field is None:
-            continue
+        if field is not None:
+            parts.append(value(field))
+    return F.concat(*parts) if parts else F.lit("")
+
+
+def render_template(df: DataFrame, template: str) -> Column:
+    """Fill ``{name}`` placeholders with the row's rendered values.
+
+    A placeholder that is not a column raises KeyError.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def value(field: str) -> Column:
         if field not in types:
             raise KeyError(f"template placeholder {{{field}}} is not a column")
-        parts.append(render_value(F.col(field), types[field]))
-    if not parts:
-        return F.lit("")
-    return F.concat(*parts)
+        return render_value(F.col(field), types[field])
+
+    return fill_template(template, value)
+
+
+def field_of_text(text: Column, name: str, fields: Sequence[str]) -> Column:
+    """Read one field back out of a `feature_text` of ``fields``; empty when the text lacks it.
+
+    The value begins after the first line start ``name: `` and ends before the
+    next line that starts with another of the fields, so it may span lines.
+    """
+    others = "|".join(re.escape(f) for f in fields if f != name)
+    end = rf"(?=\n(?:{others}): |\z)" if others else r"\z"
+    return F.regexp_extract(text, rf"(?s)(?:\A|\n){re.escape(name)}: (.*?){end}", 1)

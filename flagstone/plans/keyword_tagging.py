@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flagstone.functions import text as TX
 from flagstone.operators import flags as FL, versions as V
+from flagstone.operators.history import daily_states
 from flagstone.operators.keywords import classify_keywords
 from flagstone.operators.tags import tag_list
 from flagstone.plans.listings import DEFAULT_CUTOFF, DEFAULT_FEED, listing_log
@@ -118,3 +119,34 @@ j AS (SELECT coalesce(a.lp_provider_id, b.lp_provider_id) AS lp_provider_id,
        AND a.listing_id IS NOT DISTINCT FROM b.listing_id)
 SELECT * FROM j WHERE change IS NOT NULL
 """
+
+
+TREND_START, TREND_END = dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+
+
+def tag_trend(spark: SparkSession, data_dir: str, first: dt.date = TREND_START, last: dt.date = TREND_END,
+              flag: str = "has_doorman") -> DataFrame:
+    """Per feed and day: live listings, how many of them the keyword rules tag with one flag, and their share."""
+    config = {f.flag: f for f in FL.load_flags(flag_config(spark, data_dir))}[flag]
+    log = listing_log(spark, data_dir)
+    answer = classify_keywords(TX.render_template(log, config.prompt_template))
+    share = F.when(F.col("live") > 0, F.col("tagged") / F.col("live")).otherwise(F.lit(0.0))
+    return daily_states(log, first, last, answer).withColumn("share", share)
+
+
+TAG_TREND_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+v AS (SELECT DISTINCT change_id, lp_provider_id, lp_listing_id, event_modification_timestamp AS m,
+             lp_processed_timestamp AS p, coalesce(lp_listing_status = 'ACTIVE', false) AS live,
+             lower({DOORMAN_TEXT_SQL}) LIKE '%24/7%' OR lower({DOORMAN_TEXT_SQL}) LIKE '%full-time%' AS tagged
+      FROM listing_versions WHERE lp_provider_id IS NOT NULL AND lp_listing_id IS NOT NULL),
+s AS (SELECT day, v.* FROM days JOIN v ON m < day + INTERVAL 1 DAY
+      QUALIFY row_number() OVER (PARTITION BY day, lp_provider_id, lp_listing_id
+                                 ORDER BY m DESC, p IS NULL DESC, p DESC, change_id DESC) = 1),
+c AS (SELECT lp_provider_id, day, count(*) FILTER (live) AS live, count(*) FILTER (live AND tagged) AS tagged
+      FROM s GROUP BY 1, 2),
+f AS (SELECT DISTINCT lp_provider_id FROM listing_versions WHERE lp_provider_id IS NOT NULL)
+SELECT f.lp_provider_id, days.day, coalesce(live, 0) AS live, coalesce(tagged, 0) AS tagged,
+       CASE WHEN live > 0 THEN tagged / live ELSE 0 END AS share
+FROM f CROSS JOIN days LEFT JOIN c ON c.lp_provider_id = f.lp_provider_id AND c.day = days.day
+"""

@@ -126,6 +126,23 @@ def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] | N
     return True
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds the table's files at present."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()["data_type"]
+
+
+def switch_table(df: DataFrame, table: str, path: str) -> None:
+    """Replace the rows of an unpartitioned table by writing them to the new folder ``path`` and pointing the table there.
+
+    ``df`` may be derived from the table.  Readers see the old rows or the new
+    ones, never a part, and the old files stay for those who still read them.
+    """
+    spark = df.sparkSession
+    df.select(*spark.table(table).columns).write.parquet(path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_literal(path)}")
+    spark.catalog.refreshTable(table)
+
+
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` has rows for."""
     spark = df.sparkSession

@@ -27,7 +27,7 @@ CHECKS = [
     (S.table_size_report, S.TABLE_SIZE_REPORT_SQL), (S.table_size_totals, S.TABLE_SIZE_TOTALS_SQL),
     (S.files_exist, S.FILES_EXIST_SQL),
     (L.feed_lag_report, L.FEED_LAG_REPORT_SQL), (X.cache_duplicates, X.CACHE_DUPLICATES_SQL),
-    (K.tag_changes, K.TAG_CHANGES_SQL),
+    (K.tag_changes, K.TAG_CHANGES_SQL), (K.tag_trend, K.TAG_TREND_SQL),
 ]
 
 

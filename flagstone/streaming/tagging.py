@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from flagstone.plans.texts import union_all
 from flagstone.sources.listing_log import LISTING_LOG_SCHEMA
 from flagstone.sources.tables import dynamic_partition_overwrite, materialize
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STREAM_BATCH = "stream_batch"
 ARRIVAL = "arrival"
 OUTPUT_SCHEMA = ("change_id bigint, lp_provider_id string, listing_id string, lp_listing_id string, "
@@ -109,16 +113,36 @@ class StreamTagger:
             tagged.select(*out_cols).write.insertInto(self.output_table, overwrite=True)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started within keep their state on the executors' disks, not in their memory.
+
+    A stream takes the setting over when it starts.  One whose checkpoint was
+    made with another state store goes on with that one.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
 def start(spark: SparkSession, source_path: str, checkpoint_path: str, tagger: StreamTagger,
           feed: str, files_per_trigger: int = 1, available_now: bool = True):
-    """Start tagging a folder of change-log Parquet files as a stream."""
+    """Start tagging a folder of change-log Parquet files as a stream.
+
+    Every change id ever seen is remembered, so that a re-delivery of any age
+    is ignored; this state is kept on disk.
+    """
     stream = (spark.readStream.schema(LISTING_LOG_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path))
     rows = eligible_rows(stream, feed).dropDuplicates([V.CHANGE_ID])
     writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(tagger)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def create_cache_table(spark: SparkSession, stored: DataFrame, table: str, path: str) -> None:

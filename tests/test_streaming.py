@@ -53,7 +53,11 @@ def test_tag_stream_equals_sequential(spark, sf0001, tmp_path):
     source, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
     files = feed_files(spark, log, source, 3)
     next(files)
-    TS.start(spark, source, ckpt, tagger, "mls-harbor").awaitTermination()
+    query = TS.start(spark, source, ckpt, tagger, "mls-harbor")
+    query.awaitTermination()
+    # seen change ids are kept on disk, and other streams of the session aren't affected
+    assert "rocksdb" in query.lastProgress.json.lower()
+    assert "RocksDB" not in (spark.conf.get(TS.STATE_STORE, None) or "")
     for _ in files:
         pass
     TS.start(spark, source, ckpt, tagger, "mls-harbor").awaitTermination()

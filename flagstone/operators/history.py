@@ -46,3 +46,53 @@ def daily_states(log: DataFrame, first: dt.date, last: dt.date, tagged: Column,
     so_far = Window.partitionBy(V.PROVIDER).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return calendar.join(daily, [V.PROVIDER, "day"], "left").select(
         V.PROVIDER, "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("live", "tagged")])
+
+
+# Columns that differ between deliveries of a listing without any change of the listing itself.
+DELIVERY_COLUMNS = (V.CHANGE_ID, "event_type", V.MODIFIED, V.PROCESSED)
+
+
+def listing_changes(log: DataFrame) -> DataFrame:
+    """The versions that changed their listing, each compared with the one just before, and every first version.
+
+    Versions of a key are ordered by modification time, processing time (null
+    last) and change id; rows with a null key are ignored.  ``changed`` names
+    the differing columns in table order, where NaN counts as null.
+    ``gained`` and ``lost`` are the features that all ``_features`` columns
+    together won or lost, sorted.  ``price_change`` is null where a price is
+    null or negative.  A first version has null in all of these.
+
+    Versions are ordered within each day of a key; a day's first version is
+    compared with the last one of the key's day before.  So a key with very
+    many versions is spread over its days.
+    """
+    kinds = dict(log.dtypes)
+    compared = [c for c in log.columns if c not in (*DELIVERY_COLUMNS, *V.VERSION_KEY)]
+    clean = {c: F.when(~F.isnan(c), F.col(c)) for c in compared if kinds[c] in ("double", "float")}
+    versions = V.drop_repeated_rows(log.where(F.col(V.PROVIDER).isNotNull() & F.col(V.LISTING_KEY).isNotNull())).select(
+        *V.VERSION_KEY, F.to_date(V.MODIFIED).alias("_day"), F.struct(
+            V.MODIFIED, F.col(V.PROCESSED).isNull().alias("_late"), V.PROCESSED, V.CHANGE_ID).alias("_order"),
+        F.struct(V.CHANGE_ID, *[clean.get(c, F.col(c)).alias(c) for c in compared]).alias("_new"))
+    last = versions.groupBy(*V.VERSION_KEY, "_day").agg(F.max_by("_new", "_order").alias("_last"))
+    days = last.select(*V.VERSION_KEY, "_day", F.lag("_last").over(
+        Window.partitionBy(*V.VERSION_KEY).orderBy("_day")).alias("_day_before"))
+    in_day = Window.partitionBy(*V.VERSION_KEY, "_day").orderBy("_order")
+    pairs = versions.withColumn("_in_day", F.lag("_new").over(in_day)).join(
+        days, [*V.VERSION_KEY, "_day"])
+    pairs = pairs.select(*V.VERSION_KEY, "_new", F.coalesce("_in_day", "_day_before").alias("_old"))
+
+    def features(side: str) -> Column:
+        lists = [F.coalesce(f"{side}.{c}", F.array().cast("array<string>")) for c in compared if c.endswith("_features")]
+        return F.filter(F.flatten(F.array(*lists)), lambda x: x.isNotNull())
+
+    first = F.col("_old").isNull()
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in compared]))
+    price = [F.when(F.col(f"{side}.list_price") >= 0, F.col(f"{side}.list_price")) for side in ("_new", "_old")]
+    return pairs.select(
+        F.col(f"_new.{V.CHANGE_ID}").alias(V.CHANGE_ID), *V.VERSION_KEY,
+        F.col(f"_old.{V.CHANGE_ID}").alias("previous_change_id"), F.when(~first, differing).alias("changed"),
+        (price[0] - price[1]).alias("price_change"),
+        F.when(~first, F.array_sort(F.array_except(features("_new"), features("_old")))).alias("gained"),
+        F.when(~first, F.array_sort(F.array_except(features("_old"), features("_new")))).alias("lost"),
+    ).where(F.col("changed").isNull() | (F.size("changed") > 0))

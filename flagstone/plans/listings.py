@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.operators import ranking, versions as V
+from flagstone.operators import history, ranking, versions as V
 from flagstone.session import data_table
 from flagstone.sources.listing_log import scan_listing_log as _scan
 
@@ -355,3 +355,8 @@ SELECT lp_provider_id, day, count(*) AS versions, count(lag_hours) AS processed,
             THEN count(*) FILTER (WHERE lag_hours > 24) / count(lag_hours) END AS late_share
 FROM l GROUP BY 1, 2
 """
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each listing from version to version, without deliveries that change nothing."""
+    return history.listing_changes(listing_log(spark, data_dir))

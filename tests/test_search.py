@@ -1,6 +1,9 @@
 """Top-k vector search against numpy brute force, vector checks and the encoder."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import oracle
@@ -150,3 +153,23 @@ def test_self_search_with_two_lengths_and_query_blocks(spark):
     assert set(got) == set(expected)
     for qid, items in expected.items():
         assert [p for _, p in sorted(got[qid])] == [p for p, _ in items]
+
+
+def test_a_block_is_scored_in_little_memory():
+    """Also where single precision cannot tell the best points apart."""
+    rng = np.random.default_rng(19)
+    base = rng.normal(size=8)
+    vectors = (base + rng.normal(size=(40_000, 8)) * np.where(np.arange(40_000) < 200, 1e-4, 1.0)[:, None]).astype(np.float32)
+    points = pd.DataFrame({"pid": [f"p{i:05d}" for i in range(len(vectors))], "pvector": list(vectors)})
+    queries = pd.DataFrame({"qid": points["pid"][:1500], "qvector": points["pvector"][:1500], "k": 5})
+    tracemalloc.start()
+    got = VS.local_top_k(queries, points, True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    found = dict(list(got.groupby("qid")))
+    for i in range(0, 1500, 50):
+        scores = (unit * unit[i]).sum(axis=1)
+        scores[i] = -2
+        assert found[f"p{i:05d}"]["pid"].tolist() == [f"p{j:05d}" for j in np.argsort(-scores, kind="stable")[:5]]

@@ -173,3 +173,9 @@ def test_a_block_is_scored_in_little_memory():
         scores = (unit * unit[i]).sum(axis=1)
         scores[i] = -2
         assert found[f"p{i:05d}"]["pid"].tolist() == [f"p{j:05d}" for j in np.argsort(-scores, kind="stable")[:5]]
+
+
+def test_long_vectors_make_smaller_blocks(spark, monkeypatch):
+    monkeypatch.setattr(VS, "ELEMENTS_PER_BLOCK", 1_000)
+    sizes = spark.range(100).select(F.lit(50).alias("dim"))
+    assert VS._blocks(sizes, 1_000) == 5 and VS._blocks(sizes, 10) == 10 and VS._blocks(sizes.limit(0), 10) == 1

@@ -179,3 +179,17 @@ def test_long_vectors_make_smaller_blocks(spark, monkeypatch):
     monkeypatch.setattr(VS, "ELEMENTS_PER_BLOCK", 1_000)
     sizes = spark.range(100).select(F.lit(50).alias("dim"))
     assert VS._blocks(sizes, 1_000) == 5 and VS._blocks(sizes, 10) == 10 and VS._blocks(sizes.limit(0), 10) == 1
+
+
+def test_each_query_text_is_searched_once(spark, tmp_path, monkeypatch):
+    texts = ["door lift", "gym roof", "pool"]
+    spark.createDataFrame([(f"p{i}", f"l{i}", text, None) for i, text in enumerate(texts)],
+                          "point_id string, lp_listing_id string, text string, vector array<float>").write.parquet(f"{tmp_path}/index_points.parquet")
+    spark.createDataFrame([(i, ["gym roof", "pool", None][i % 3]) for i in range(30)], "request_id long, query_text string").write.parquet(
+        f"{tmp_path}/search_requests.parquet")
+    searched, top_k = [], VS.top_k
+    monkeypatch.setattr(VS, "top_k", lambda queries, points: searched.append(queries.count()) or top_k(queries, points))
+    got = S.search_by_text(spark, str(tmp_path)).collect()
+    assert searched == [2]
+    assert len(got) == 60 and {(r.request_id, r.text) for r in got if r.rank == 1} == {
+        (i, ["gym roof", "pool"][i % 3]) for i in range(30) if i % 3 < 2}

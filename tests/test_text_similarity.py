@@ -34,7 +34,8 @@ def test_split_signatures_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(TS, "BLOCK_TEXTS", 16)
     counts = np.array(list(itertools.product(range(4), repeat=4)))[1:]  # also texts that lack words
     counts = np.hstack([counts, np.zeros((len(counts), 2), int)])
-    for threshold, right in [(0.8, None), (0.97, 100), (1.0, None)]:
+    for few, (threshold, right) in itertools.product([0, 65_536], [(0.8, None), (0.97, 100), (1.0, None)]):
+        monkeypatch.setattr(TS, "FEW_TEXTS", few)
         got = {(int(r.a), int(r.b)) for r in TS.similarity_join(texts_of(spark, counts, right), threshold).collect()}
         assert got == {(a, b) for a, b in similar(counts, threshold) if right is None or (a % 3 != 0 and b < right)}
 
@@ -50,10 +51,19 @@ def test_words_are_compared_in_parts(monkeypatch):
     assert TS._similar_in_blocks(0.5)(block, block[:0]).empty
 
 
-def test_fifty_thousand_texts_over_one_word_set(spark):
+def test_fifty_thousand_texts_over_one_word_set(spark, monkeypatch):
+    monkeypatch.setattr(TS, "FEW_TEXTS", 0)
     rng = np.random.default_rng(5)
     counts = np.unique(rng.integers(1, 12, (52_000, 6)), axis=0)[:50_000]
     assert len(counts) == 50_000
     threshold = 0.9998
     pairs = TS.similarity_join(texts_of(spark, counts), threshold)
     assert {(int(r.a), int(r.b)) for r in pairs.collect()} == set(similar(counts, threshold))
+
+
+def test_few_texts_are_compared_without_signatures(spark, monkeypatch):
+    """At a low threshold each text has very many signatures."""
+    monkeypatch.setattr(TS, "_signature_column", None)
+    counts = np.array(list(itertools.product(range(1, 4), repeat=6)))
+    got = {(int(r.a), int(r.b)) for r in TS.similarity_join(texts_of(spark, counts), 0.9).collect()}
+    assert got == set(similar(counts, 0.9))

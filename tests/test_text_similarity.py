@@ -67,3 +67,22 @@ def test_few_texts_are_compared_without_signatures(spark, monkeypatch):
     counts = np.array(list(itertools.product(range(1, 4), repeat=6)))
     got = {(int(r.a), int(r.b)) for r in TS.similarity_join(texts_of(spark, counts), 0.9).collect()}
     assert got == set(similar(counts, 0.9))
+
+
+def test_long_and_short_texts_give_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(TS, "FEW_TEXTS", 0)
+    counts = np.array(list(itertools.product(range(3), repeat=5)))[1:]
+    counts = np.hstack([counts, np.zeros((len(counts), 1), int)])
+    for word_pairs in (0, 32_768):  # long texts in blocks or not
+        monkeypatch.setattr(TS, "WORD_PAIRS", word_pairs)
+        got = [(int(r.a), int(r.b)) for r in TS.similarity_join(texts_of(spark, counts, 200), 0.85, 3).collect()]
+        assert sorted(got) == sorted((a, b) for a, b in similar(counts, 0.85) if a % 3 != 0 and b < 200)
+
+
+def test_unscored_pairs_are_never_shuffled(spark, monkeypatch):
+    """Texts that share a signature or band are far more than the similar ones."""
+    monkeypatch.setattr(TS, "FEW_TEXTS", 0)
+    texts = texts_of(spark, np.array(list(itertools.product(range(1, 3), repeat=6))))
+    for join in (TS.similarity_join,):
+        plan = join(texts, 0.95)._jdf.queryExecution().optimizedPlan().toString()
+        assert "InPandas" in plan and "NOT (a" not in plan

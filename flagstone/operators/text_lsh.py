@@ -4,8 +4,8 @@ Each text's word-count vector is projected on pseudo-random +/-1 directions
 (one per bit, derived by hashing word and bit), and the signs form its
 SimHash; two vectors agree on a bit with probability 1 - angle / pi.  Bits
 are cut into bands, and two texts become candidates when any whole band
-matches.  Candidates are then scored exactly, so nothing below the
-threshold is ever returned; a similar pair can be missed when no band
+matches.  Candidates are scored exactly in the task where they meet, which
+returns the similar ones only; a similar pair can be missed when no band
 matches.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.operators.text_similarity import cosine_from_maps, word_counts
+from flagstone.operators.text_similarity import pairs_in_blocks, word_counts
 
 
 def band_signatures(counts: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -40,16 +40,10 @@ def approximate_similarity_join(texts: DataFrame, threshold: float, bands: int =
     Same input and output as the exact join; recall depends on the bands.
     """
     counts = word_counts(texts.select("tid", "text")).checkpoint(eager=True)
-    sigs = band_signatures(counts, bands, rows).join(texts.select("tid", "left", "right"), "tid")
-    left = sigs.where("left").select(F.col("tid").alias("a"), "band", "signature")
-    right = sigs.where("right").select(F.col("tid").alias("b"), "band", "signature")
-    candidates = left.join(right, ["band", "signature"]).where(F.col("a") != F.col("b")) \
-        .select("a", "b").distinct()
-    mass = F.col("cnt") * F.col("cnt")
+    sigs = band_signatures(counts, bands, rows).join(texts.select("tid", "left", "right"), "tid") \
+        .select("tid", "left", "right", F.col("signature").alias("sig")).checkpoint(eager=True)
+    met = sigs.groupBy("sig").agg(F.count_if("left").alias("lefts"), F.count_if("right").alias("rights")) \
+        .where((F.col("lefts") > 0) & (F.col("rights") > 0))
     vectors = counts.groupBy("tid").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("m"), F.sum(mass).alias("n"))
-    va = vectors.select(F.col("tid").alias("a"), F.col("m").alias("ma"), F.col("n").alias("na"))
-    vb = vectors.select(F.col("tid").alias("b"), F.col("m").alias("mb"), F.col("n").alias("nb"))
-    scored = candidates.join(va, "a").join(vb, "b").select(
-        "a", "b", cosine_from_maps(F.col("ma"), F.col("mb"), F.col("na"), F.col("nb")).alias("similarity"))
-    return scored.where(F.col("similarity") >= F.lit(threshold))
+        F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("m"), F.sum(F.col("cnt") * F.col("cnt")).alias("n"))
+    return pairs_in_blocks(sigs, met, vectors, threshold).distinct()

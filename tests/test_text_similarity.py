@@ -81,8 +81,9 @@ def test_long_and_short_texts_give_each_pair_once(spark, monkeypatch):
 
 def test_unscored_pairs_are_never_shuffled(spark, monkeypatch):
     """Texts that share a signature or band are far more than the similar ones."""
+    from flagstone.operators.text_lsh import approximate_similarity_join
     monkeypatch.setattr(TS, "FEW_TEXTS", 0)
     texts = texts_of(spark, np.array(list(itertools.product(range(1, 3), repeat=6))))
-    for join in (TS.similarity_join,):
+    for join in (TS.similarity_join, approximate_similarity_join):
         plan = join(texts, 0.95)._jdf.queryExecution().optimizedPlan().toString()
         assert "InPandas" in plan and "NOT (a" not in plan

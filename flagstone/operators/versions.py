@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagstone.session import checkpoint_dir
+
 PROVIDER = "lp_provider_id"
 LISTING_KEY = "lp_listing_id"
 LISTING_ID = "listing_id"
@@ -37,6 +39,9 @@ CHANGE_ID = "change_id"
 VERSION_KEY = (PROVIDER, LISTING_KEY)
 PROPERTY_KEY = (PROVIDER, LISTING_ID)
 
+# Above this many repeated change ids, whole rows are shuffled instead of sending the ids to every task.
+REPEATED_BROADCAST_LIMIT = 4_000_000
+
 ACTIVE = "ACTIVE"
 DEFAULT_CUTOFF = dt.datetime(2024, 4, 10)
 DOORMAN_FIELDS = ("security_features", "building_features")
@@ -87,6 +92,22 @@ def drop_repeated_rows(log: DataFrame) -> DataFrame:
     return log.dropDuplicates([CHANGE_ID])
 
 
+def drop_repeated_whole_rows(log: DataFrame) -> DataFrame:
+    """Like `drop_repeated_rows`, for a stored log with all its columns, of which few rows repeat.
+
+    Only the change ids are shuffled to find those that repeat.  Rows with
+    other ids stay where they are; the copies alone are brought together.
+    """
+    checkpoint_dir(log.sparkSession)
+    repeated = log.groupBy(CHANGE_ID).count().where(F.col("count") > 1) \
+        .select(F.col(CHANGE_ID).alias("_repeated")).checkpoint(eager=True)
+    if repeated.count() > REPEATED_BROADCAST_LIMIT:
+        return drop_repeated_rows(log)
+    same = F.col(CHANGE_ID).eqNullSafe(F.col("_repeated"))
+    return log.join(F.broadcast(repeated), same, "left_anti").unionByName(
+        drop_repeated_rows(log.join(F.broadcast(repeated), same, "left_semi")))
+
+
 def max_version(log: DataFrame) -> DataFrame:
     """Latest modification time and number of distinct versions per listing key.
 

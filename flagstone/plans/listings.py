@@ -38,7 +38,7 @@ def scan_listing_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with each delivered version once."""
-    return V.drop_repeated_rows(listing_log(spark, data_dir))
+    return V.drop_repeated_whole_rows(listing_log(spark, data_dir))
 
 
 def max_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,23 @@ def build_session(master: str = "local[*]", app_name: str = "flagstone",
     return spark
 
 
+@contextmanager
+def adaptive_queries(spark: SparkSession):
+    """Adaptive execution for what a micro-batch does with its stored rows.
+
+    Spark turns it off in a stream's session, because it doesn't suit the
+    stream's own state.  Without it, the queries of a small micro-batch run as
+    hundreds of tiny tasks, and writes aren't gathered into few files.
+    """
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the session's checkpoint folder, setting it only when it is unset.
 

@@ -160,17 +160,18 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
     return cond
 
 
-def merge_into(table: str, source: DataFrame, keys: Sequence[str]) -> None:
+def merge_into(table: str, source: DataFrame, keys: Sequence[str], materialized: bool = False) -> None:
     """Upsert ``source`` into ``table`` by ``keys`` (null keys match null).
 
     A key in the source replaces the target row; other target rows stay.
     A key that the source repeats is an error.  Only the partitions the
     source touches are read and rewritten: their surviving
     target rows plus the source rows, materialized, then swapped in by
-    dynamic partition overwrite.
+    dynamic partition overwrite.  The source is materialized first, unless it
+    already is.
     """
     spark = source.sparkSession
-    source = materialize(source)
+    source = source if materialized else materialize(source)
     if not source.groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
         raise ValueError(f"the source repeats a key of {', '.join(keys)}")
     target = spark.table(table)
@@ -247,5 +248,5 @@ def replace_keys(table: str, keys: DataFrame, rows: DataFrame, key_cols: Sequenc
                                                  partition_cols, "left_anti").collect()]
     order = spark.table(table).columns
     with dynamic_partition_overwrite(spark):
-        merged.select(*order).write.insertInto(table, overwrite=True)
+        _gathered(merged.select(*order), partition_cols).write.insertInto(table, overwrite=True)
     clear_partitions(spark, table, emptied)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagstone.operators import versions as V
+from flagstone.session import adaptive_queries
 from flagstone.sources.listing_log import LISTING_LOG_SCHEMA
 from flagstone.sources.tables import merge_into, replace_keys
 
@@ -98,18 +99,22 @@ class CurrentListingsSink:
         updated = updated.withColumn("bucket", _bucket(self.buckets, V.PROVIDER, V.LISTING_KEY)).checkpoint(eager=True)
         if updated.isEmpty():
             return
+        with adaptive_queries(spark):
+            self._upsert(spark, updated)
+
+    def _upsert(self, spark: SparkSession, updated: DataFrame) -> None:
         keys = updated.select(V.PROVIDER, V.LISTING_KEY).distinct()
         groups = spark.table(self.groups_table)
         before = _null_safe_semi(groups, keys, [V.PROVIDER, V.LISTING_KEY]).select(V.PROVIDER, V.LISTING_ID)
         properties = before.unionByName(updated.select(V.PROVIDER, V.LISTING_ID)).distinct() \
             .checkpoint(eager=True)
-        merge_into(self.groups_table, updated, list(GROUP_KEY))
+        merge_into(self.groups_table, updated, list(GROUP_KEY), materialized=True)
         groups = spark.table(self.groups_table)
         involved_keys = _null_safe_semi(groups, properties, [V.PROVIDER, V.LISTING_ID]) \
             .select(V.PROVIDER, V.LISTING_KEY).distinct()
         involved = _null_safe_semi(groups, involved_keys, [V.PROVIDER, V.LISTING_KEY])
         fresh = _null_safe_semi(current_from_groups(involved), properties, [V.PROVIDER, V.LISTING_ID])
-        fresh = fresh.withColumn("bucket", _bucket(self.buckets, V.PROVIDER, V.LISTING_ID))
+        fresh = fresh.withColumn("bucket", _bucket(self.buckets, V.PROVIDER, V.LISTING_ID)).checkpoint(eager=True)
         keyed = properties.withColumn("bucket", _bucket(self.buckets, V.PROVIDER, V.LISTING_ID))
         replace_keys(self.current_table, keyed, fresh, [V.PROVIDER, V.LISTING_ID])
 

@@ -25,6 +25,7 @@ from flagstone.operators import flags as FL, semantic_cache as SC, versions as V
 from flagstone.operators.classifiers import keyword_classifier
 from flagstone.plans.cache_tagging import new_cache_entries
 from flagstone.plans.texts import union_all
+from flagstone.session import adaptive_queries
 from flagstone.sources.listing_log import LISTING_LOG_SCHEMA
 from flagstone.sources.tables import dynamic_partition_overwrite, materialize
 
@@ -83,6 +84,10 @@ class StreamTagger:
         rows = materialize(batch)
         if rows.isEmpty():
             return
+        with adaptive_queries(spark):
+            self._tag(spark, rows, batch_id)
+
+    def _tag(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         entries = spark.table(self.cache_table)
         cache = entries.where(F.col(STREAM_BATCH).isNull() | (F.col(STREAM_BATCH) < F.lit(batch_id)))
         answered = entries.where(F.col(STREAM_BATCH) == batch_id)

@@ -41,6 +41,8 @@ def test_current_listings_stream_equals_batch(spark, sf0001, tmp_path):
            "event_modification_timestamp, lp_processed_timestamp, change_id FROM ("
            + L.CURRENT_LISTINGS_ALL_FEEDS_SQL + ")")
     assert oracle.assert_same(got, oracle.duckdb_views(sf0001), sql) > 0
+    # Micro-batches gather their rows: no bucket is written in small pieces.
+    assert len(got.inputFiles()) <= CS.BUCKETS
 
 
 def test_tag_stream_equals_sequential(spark, sf0001, tmp_path):

@@ -90,3 +90,12 @@ def test_replace_keys_empties_partitions(spark, tmp_path):
     keys = spark.createDataFrame([(2, "b"), (3, "b"), (1, "a")], "id long, feed string")
     TB.replace_keys(table, keys, spark.createDataFrame([(1, "a", "new")], SCHEMA), ["id", "feed"])
     assert [(r.id, r.value) for r in spark.table(table).collect()] == [(1, "new")]
+
+
+def test_replaced_keys_get_few_files(spark, tmp_path):
+    table = name()
+    rows = spark.range(400).selectExpr("id", "concat('feed ', id % 4) AS feed", "'x' AS value")
+    TB.overwrite_table(rows, table, ["feed"], str(tmp_path / "t"))
+    TB.replace_keys(table, rows.select("id", "feed"), rows.repartition(16), ["id", "feed"])
+    assert spark.table(table).count() == 400
+    assert len(spark.table(table).inputFiles()) == 4

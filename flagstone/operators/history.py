@@ -51,6 +51,9 @@ def daily_states(log: DataFrame, first: dt.date, last: dt.date, tagged: Column,
 # Columns that differ between deliveries of a listing without any change of the listing itself.
 DELIVERY_COLUMNS = (V.CHANGE_ID, "event_type", V.MODIFIED, V.PROCESSED)
 
+# A key with more rows than this is spread over its days; there are few such keys.
+MANY_VERSIONS = 10_000
+
 
 def listing_changes(log: DataFrame) -> DataFrame:
     """The versions that changed their listing, each compared with the one just before, and every first version.
@@ -62,24 +65,28 @@ def listing_changes(log: DataFrame) -> DataFrame:
     together won or lost, sorted.  ``price_change`` is null where a price is
     null or negative.  A first version has null in all of these.
 
-    Versions are ordered within each day of a key; a day's first version is
-    compared with the last one of the key's day before.  So a key with very
-    many versions is spread over its days.
+    Whole rows are shuffled once, to bring the versions of a key together.  A
+    key with very many versions is spread over its days; there, a day's first
+    version is compared with the last one of the key's day before.
     """
     kinds = dict(log.dtypes)
     compared = [c for c in log.columns if c not in (*DELIVERY_COLUMNS, *V.VERSION_KEY)]
     clean = {c: F.when(~F.isnan(c), F.col(c)) for c in compared if kinds[c] in ("double", "float")}
-    versions = V.drop_repeated_rows(log.where(F.col(V.PROVIDER).isNotNull() & F.col(V.LISTING_KEY).isNotNull())).select(
-        *V.VERSION_KEY, F.to_date(V.MODIFIED).alias("_day"), F.struct(
-            V.MODIFIED, F.col(V.PROCESSED).isNull().alias("_late"), V.PROCESSED, V.CHANGE_ID).alias("_order"),
+    rows = log.where(F.col(V.PROVIDER).isNotNull() & F.col(V.LISTING_KEY).isNotNull())
+    large = rows.groupBy(*V.VERSION_KEY).count().where(F.col("count") > MANY_VERSIONS).select(*V.VERSION_KEY, F.lit(True).alias("_large"))
+    versions = rows.join(F.broadcast(large), [*V.VERSION_KEY], "left").select(
+        *V.VERSION_KEY, F.when(F.col("_large"), F.coalesce(F.to_date(V.MODIFIED), F.lit("0001-01-01").cast("date"))).alias("_day"),
+        F.struct(V.MODIFIED, F.col(V.PROCESSED).isNull().alias("_late"), V.PROCESSED, V.CHANGE_ID).alias("_order"),
         F.struct(V.CHANGE_ID, *[clean.get(c, F.col(c)).alias(c) for c in compared]).alias("_new"))
-    last = versions.groupBy(*V.VERSION_KEY, "_day").agg(F.max_by("_new", "_order").alias("_last"))
+    last = versions.where(F.col("_day").isNotNull()).groupBy(*V.VERSION_KEY, "_day").agg(F.max_by("_new", "_order").alias("_last"))
     days = last.select(*V.VERSION_KEY, "_day", F.lag("_last").over(
         Window.partitionBy(*V.VERSION_KEY).orderBy("_day")).alias("_day_before"))
     in_day = Window.partitionBy(*V.VERSION_KEY, "_day").orderBy("_order")
-    pairs = versions.withColumn("_in_day", F.lag("_new").over(in_day)).join(
-        days, [*V.VERSION_KEY, "_day"])
-    pairs = pairs.select(*V.VERSION_KEY, "_new", F.coalesce("_in_day", "_day_before").alias("_old"))
+    # copies of a version follow each other
+    pairs = versions.withColumn("_in_day", F.lag("_new").over(in_day)).where(
+        F.col("_in_day").isNull() | (F.col(f"_in_day.{V.CHANGE_ID}") != F.col(f"_new.{V.CHANGE_ID}")))
+    pairs = pairs.join(days, [*V.VERSION_KEY, "_day"], "left").select(
+        *V.VERSION_KEY, "_new", F.coalesce("_in_day", "_day_before").alias("_old"))
 
     def features(side: str) -> Column:
         lists = [F.coalesce(f"{side}.{c}", F.array().cast("array<string>")) for c in compared if c.endswith("_features")]

@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from flagstone.operators import history
 from flagstone.operators.history import DELIVERY_COLUMNS
 from flagstone.plans.listings import listing_changes, listing_log
 
@@ -31,8 +32,10 @@ def plain_changes(rows, columns):
             old = new
 
 
+@pytest.mark.parametrize("many", [history.MANY_VERSIONS, 2])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_changes_equal_a_plain_loop(spark, data_root, folder):
+def test_changes_equal_a_plain_loop(spark, data_root, folder, many, monkeypatch):
+    monkeypatch.setattr(history, "MANY_VERSIONS", many)
     log = listing_log(spark, f"{data_root}/{folder}")
     got = [tuple(r) for r in listing_changes(spark, f"{data_root}/{folder}").collect()]
     assert len({r[0] for r in got}) == len(got) > 0

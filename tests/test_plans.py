@@ -29,3 +29,9 @@ def test_lookup_uses_in_filter(spark, sf001):
 def test_search_has_no_cartesian_product(spark, sf001):
     plan = physical(S.search_listings(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_listing_changes_shuffles_whole_rows_once(spark, sf001):
+    plan = physical(L.listing_changes(spark, sf001))
+    assert "partial_first(" not in plan  # copies are found where versions are compared
+    assert len([part for part in plan.split("\n\n") if ") Exchange\n" in part and "_new#" in part]) == 1

@@ -35,12 +35,17 @@ class HashedTokenEncoder:
         self.seed = seed
 
     def encode(self, texts) -> np.ndarray:
-        out = np.zeros((len(texts), self.dim), dtype=np.float64)
+        known: dict[str, tuple[int, float]] = {}  # words repeat, so each is hashed once in a batch
+        places, signs = [], []
         for i, text in enumerate(texts):
-            tokens = ["\x00"] + _WORD.findall((text or "").lower())
-            for token in tokens:
-                h = xxhash.xxh64_intdigest(token, seed=self.seed)
-                out[i, h % self.dim] += 1.0 if (h >> 63) & 1 == 0 else -1.0
+            for token in ["\x00"] + _WORD.findall((text or "").lower()):
+                if token not in known:
+                    h = xxhash.xxh64_intdigest(token, seed=self.seed)
+                    known[token] = h % self.dim, 1.0 if (h >> 63) & 1 == 0 else -1.0
+                place, sign = known[token]
+                places.append(i * self.dim + place)
+                signs.append(sign)
+        out = np.bincount(np.array(places, np.int64), signs, len(texts) * self.dim).reshape(len(texts), self.dim)
         norms = np.linalg.norm(out, axis=1, keepdims=True)
         return (out / np.where(norms == 0, 1.0, norms)).astype(np.float32)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from flagstone.functions.vectors import vector_problem
-from flagstone.operators import vector_search as VS
+from flagstone.operators import encoders, vector_search as VS
 from flagstone.operators.encoders import HashedTokenEncoder
 from flagstone.plans import search as S
 
@@ -193,3 +193,11 @@ def test_each_query_text_is_searched_once(spark, tmp_path, monkeypatch):
     assert searched == [2]
     assert len(got) == 60 and {(r.request_id, r.text) for r in got if r.rank == 1} == {
         (i, ["gym roof", "pool"][i % 3]) for i in range(30) if i % 3 < 2}
+
+
+def test_encoder_hashes_each_word_once(monkeypatch):
+    hashed, digest = [], encoders.xxhash.xxh64_intdigest
+    monkeypatch.setattr(encoders.xxhash, "xxh64_intdigest", lambda token, seed: (hashed.append(token), digest(token, seed=seed))[1])
+    vectors = HashedTokenEncoder(dim=64).encode(["Doorman, gym", "gym gym", None])
+    assert sorted(hashed) == ["\x00", "doorman", "gym"]
+    assert [round(float((v * v).sum()), 5) for v in vectors] == [1, 1, 1]

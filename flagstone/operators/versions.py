@@ -14,9 +14,9 @@ A listing's current version is chosen by these rules:
    modification time, then a null processing time above every time, then the
    greatest processing time, then the greatest ``change_id``.
 
-All steps are hash aggregations with map-side partial aggregation (``max``,
-``max_by``), so a hot listing with a large share of the rows never lands in
-one task as a whole; the only window runs over the pre-aggregated rows.
+The latest times are hash aggregations over keys and times alone, so a task
+never holds the rows that it scans.  Whole rows are then matched by key and time,
+which spreads a hot listing with a large share of the rows over many tasks.
 """
 
 from __future__ import annotations
@@ -127,11 +127,10 @@ def qualifying_keys(log: DataFrame, cutoff, feed: str | None = None,
     before the aggregate (the filter reaches the Parquet scan).
     """
     rows = _valid_versions(log, feed).where(F.col(MODIFIED) > cutoff_literal(cutoff))
-    latest = F.max(F.struct(F.col(MODIFIED).alias("t"),
-                            (F.col(STATUS) == F.lit(active_status)).alias("active")))
-    keys = rows.groupBy(*VERSION_KEY).agg(latest.alias("_latest"))
-    return (keys.where(F.col("_latest.active"))
-            .select(*VERSION_KEY, F.col("_latest.t").alias(MODIFIED)))
+    # two plain maxima, because Spark sorts whole rows for the maximum of a struct
+    active = F.when(F.col(STATUS) == F.lit(active_status), F.col(MODIFIED))
+    keys = rows.groupBy(*VERSION_KEY).agg(F.max(MODIFIED).alias(MODIFIED), F.max(active).alias("_active"))
+    return keys.where(F.col("_active") == F.col(MODIFIED)).drop("_active")
 
 
 def latest_versions(log: DataFrame) -> DataFrame:
@@ -149,31 +148,10 @@ def current_listings(log: DataFrame, cutoff=DEFAULT_CUTOFF, feed: str | None = N
 
     ``feed=None`` selects the current listings of every feed at once.
     """
-    columns = log.columns
-    rows = _valid_versions(log, feed).where(F.col(MODIFIED) > cutoff_literal(cutoff))
-    has_features = any_nonempty(feature_columns)
-    payload = F.struct(*[F.col(c) for c in columns])
-    # Level 1: per (key, listing_id) its latest time, whether an active row is
-    # tied there, and its best row with features at that time.
-    groups = rows.groupBy(*VERSION_KEY, LISTING_ID).agg(
-        F.max(F.struct(F.col(MODIFIED).alias("t"),
-                       (F.col(STATUS) == F.lit(active_status)).alias("active"))).alias("_state"),
-        F.max_by(F.struct(has_features.alias("has_features"), payload.alias("row")),
-                 keep_last_order(F.col(MODIFIED), has_features)).alias("_best"),
-    )
-    # Level 2: compare the groups of one key (a handful of rows per key).
-    per_key = Window.partitionBy(*VERSION_KEY)
-    groups = groups.withColumn("_key_state", F.max("_state").over(per_key))
-    candidates = groups.where(
-        F.col("_key_state.active")
-        & (F.col("_state.t") == F.col("_key_state.t"))
-        & (F.col("_best.row." + MODIFIED) == F.col("_key_state.t"))
-        & F.col("_best.has_features"))
-    flat = candidates.select("_best.row.*")
-    # Level 3: one survivor per property.
-    survivors = flat.groupBy(*PROPERTY_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), keep_last_order()).alias("_row"))
-    return survivors.select("_row.*")
+    rows = _valid_versions(log, feed).where((F.col(MODIFIED) > cutoff_literal(cutoff)) & any_nonempty(feature_columns))
+    # the keys are the side held in memory, so whole rows needn't be sorted to meet them
+    keys = qualifying_keys(log, cutoff, feed, active_status).hint("shuffle_hash")
+    return keep_last(rows.join(keys, [*VERSION_KEY, MODIFIED], "left_semi").select(log.columns))
 
 
 def keep_last(log: DataFrame, key: Sequence[str] = PROPERTY_KEY) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plan shape: filters reach the Parquet scan, unused columns are not read, no single-task window."""
 
+import re
+
 from flagstone.plans import listings as L, search as S
 
 
@@ -15,6 +17,13 @@ def test_current_listings_pushes_feed_and_cutoff(spark, sf001):
     assert "city" not in plan and "list_price" not in plan
 
 
+def test_current_listings_leave_scanned_rows_unsorted(spark, sf001):
+    plan = physical(L.current_listings_all_feeds(spark, sf001))
+    assert re.search(r"\) HashAggregate\n.*\nKeys \[2\]: \[lp_provider_id#\d+, lp_listing_id#", plan)
+    assert not re.search(r"\) SortAggregate\n.*\nKeys .*lp_listing_id#", plan)  # it would hold all rows of a task
+    assert "SortMergeJoin" not in plan
+
+
 def test_keep_last_has_no_unpartitioned_window(spark, sf001):
     plan = physical(L.dedup_keep_last(spark, sf001))
     assert "SinglePartition" not in plan

@@ -1,6 +1,9 @@
 """Near duplicates, repeated passages and components against brute force over small made-up texts."""
 
+import glob
+import os
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +65,15 @@ def test_near_duplicates(spark, monkeypatch, seed, frequent):
         assert row.doc_id is None or row.n_shingles == len(sets[row.doc_id])
 
 
+def test_counting_shingles_leaves_no_shuffle_files(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), k -> id * 60 + k)) AS text")
+    folder = spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()))
+    shuffled = lambda: {path: os.path.getsize(path) for path in glob.glob(f"{folder}/**/shuffle_*.data", recursive=True)}
+    before = shuffled()
+    assert len(near.frequent_shingles(docs, 4, 85)) == 0
+    assert sum(size for path, size in shuffled().items() if path not in before) < 10_000
+
+
 @pytest.mark.parametrize("common, block", [(10_000, 20_000), (4, 5)])
 def test_remove_repeats(spark, monkeypatch, common, block):
     monkeypatch.setattr(repeated_passages, "COMMON_MARK", common)
